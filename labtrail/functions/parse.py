@@ -12,11 +12,12 @@ NUMBER_PATTERN = (
     r"|(?i:inf|infinity)))\s*$"
 )
 
-# An ISO calendar date, optionally followed by a space or 'T', HH:mm,
+# An ISO calendar date, optionally followed by a space or 'T', HH:mm (00:00 to 23:59),
 # optional :ss with a fraction, and an optional 'Z' or +-HH:mm offset.
 TIMESTAMP_PATTERN = (
     r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?)\s*$"
+    r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?)\s*$"
 )
 
 

@@ -43,6 +43,23 @@ def mean_minutes(micros: Column) -> Column:
     return total / F.count(micros) / F.lit(60_000_000.0)
 
 
+# Values below this magnitude are averaged in exact fixed point (nano units).
+FIXED_POINT_LIMIT = 1e9
+
+
+def mean_value(c: str = "result_value") -> Column:
+    """Mean of a double column that does not depend on row order.
+
+    Values are summed as whole nano-units in a decimal, so partial sums merge
+    exactly across partitions; a group holding a value of magnitude 1e9 or
+    more (or an infinity) falls back to the plain double mean.
+    """
+    v = F.col(c)
+    nanos = F.round(v * F.lit(1e9)).cast("decimal(38,0)")
+    exact = F.sum(F.when(F.abs(v) < FIXED_POINT_LIMIT, nanos)).cast("double") / F.count(v) / F.lit(1e9)
+    return F.when(F.max(F.abs(v)) < FIXED_POINT_LIMIT, exact).otherwise(F.avg(v))
+
+
 def fact_lab_turnaround(silver: DataFrame) -> DataFrame:
     """One row per result with a valid, non-negative turnaround.
 
@@ -106,7 +123,7 @@ def dim_test_type(silver: DataFrame) -> DataFrame:
 
 def _value_measures() -> list[Column]:
     return [
-        F.avg("result_value").alias("avg_result_value"),
+        mean_value().alias("avg_result_value"),
         F.min("result_value").alias("min_result_value"),
         F.max("result_value").alias("max_result_value"),
     ]
@@ -157,7 +174,7 @@ def patient_summary(silver: DataFrame) -> DataFrame:
         F.count("*").alias("total_tests"),
         F.min("result_date").alias("first_test_date"),
         F.max("result_date").alias("last_test_date"),
-        F.avg("result_value").alias("avg_result_value"),
+        mean_value().alias("avg_result_value"),
         mean_minutes(micros).alias("avg_turnaround_minutes"),
         F.count_distinct("test_type").alias("distinct_test_types"),
     ).orderBy("patient_id")
