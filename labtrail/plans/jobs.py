@@ -225,3 +225,28 @@ def inventory_typed_parquet(spark: SparkSession, root: str) -> DataFrame:
     rows = [(c, kind, n, i + 1) for i, (c, kind, n) in enumerate(types)]
     return spark.createDataFrame(
         rows, "column_name string, inferred_type string, non_null bigint, column_position int")
+
+
+# The whole flow ------------------------------------------------------------------
+
+def build_lakehouse(spark: SparkSession, root: str, report_only: bool = False) -> DataFrame:
+    """Raw lab lines to Silver, gate, Gold and warehouse in one job; one row per step."""
+    from labtrail.plans.lakehouse import build_lakehouse as run
+
+    ws = fresh_workspace(spark, "lakehouse")
+    return run(spark, lab_rows(spark, root), ws, report_only).orderBy("step_order")
+
+
+def build_lakehouse_restart(spark: SparkSession, root: str, report_only: bool = False,
+                            stop_after: int = 2) -> DataFrame:
+    """Stop the flow after ``stop_after`` steps, start it again, and return the final report."""
+    from labtrail.plans.lakehouse import StopRequested
+    from labtrail.plans.lakehouse import build_lakehouse as run
+
+    ws = fresh_workspace(spark, "lakehouse_restart")
+    raw = lab_rows(spark, root)
+    try:
+        run(spark, raw, ws, report_only, stop_after=stop_after)
+    except StopRequested:
+        pass
+    return run(spark, raw, ws, report_only).orderBy("step_order")
