@@ -31,9 +31,8 @@ def parse_number(c: str | Column) -> Column:
     A plain ``try_cast`` is too lenient ('98.6F' and '5d' parse, 'NaN' gives
     NaN), so only matching text is cast.
     """
-    c = _col(c)
-    core = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    return F.when(c.rlike(NUMBER_PATTERN), core.try_cast("double"))
+    core = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
+    return F.when(core != "", core.try_cast("double"))
 
 
 def parse_timestamp(c: str | Column) -> Column:
@@ -42,9 +41,8 @@ def parse_timestamp(c: str | Column) -> Column:
     Values with an offset convert to UTC; naive values are read as UTC (the
     session clock).  Impossible dates such as 2024-02-30 become null.
     """
-    c = _col(c)
-    core = F.regexp_extract(c, TIMESTAMP_PATTERN, 1)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), core.try_cast("timestamp"))
+    core = F.regexp_extract(_col(c), TIMESTAMP_PATTERN, 1)
+    return F.when(core != "", core.try_cast("timestamp"))
 
 
 def written_date(text: str | Column, parsed: str | Column) -> Column:

@@ -12,7 +12,21 @@ log = logging.getLogger("labtrail")
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return balance_partitions(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    A table stored as one file with one or two row groups scans in one or
+    two tasks; the row-wise typing that follows is CPU-bound, so a
+    round-robin repartition pays for itself.  Large tables already have more
+    splits than cores and are returned untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
