@@ -32,6 +32,12 @@ def build_session(master: str | None = None, app_name: str = "labtrail",
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Put the session clock on UTC, which the lab times are read and written in."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

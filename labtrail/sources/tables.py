@@ -7,11 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtrail.session import use_utc
+
 log = logging.getLogger("labtrail")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
+    """The Parquet table ``name`` under ``root`` (``<root>/<name>.parquet``).
+
+    Jobs read their inputs through here, so this is also where the session
+    clock is put on UTC: naive lab times are UTC instants.
+    """
+    use_utc(spark)
     return balance_partitions(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
