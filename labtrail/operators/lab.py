@@ -35,6 +35,44 @@ def _text(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
+class HeaderCollisionError(ValueError):
+    """Raised when two column names of one table normalise to the same name."""
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename columns: trimmed, lower-cased, each space turned into '_'.
+
+    Two names that normalise alike would silently become one; that fails.
+    """
+    from labtrail.functions.text import normalize_header_name
+
+    names = [normalize_header_name(c) for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise HeaderCollisionError(f"columns normalise to the same name: {', '.join(clashes)}")
+    return df.toDF(*names)
+
+
+def ensure_measures(df: DataFrame) -> DataFrame:
+    """Add what the summaries need when a typed table lacks it.
+
+    ``result_date`` is derived from ``collected_time`` only when absent (and
+    the table fails if both are); a turnaround needs both time columns, so
+    without one of them the times are treated as unknown.
+    """
+    from labtrail.operators.checks import MissingColumnsError
+
+    out = df
+    if "result_date" not in out.columns:
+        if "collected_time" not in out.columns:
+            raise MissingColumnsError("need result_date or collected_time")
+        out = out.withColumn("result_date", F.to_date("collected_time"))
+    for c in ("collected_time", "completed_time"):
+        if c not in out.columns:
+            out = out.withColumn(c, F.lit(None).cast("timestamp"))
+    return out
+
+
 def type_lab_rows(raw: DataFrame, carry: Sequence[str] = (),
                   carry_raw: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw line.

@@ -221,3 +221,35 @@ def test_reports_law_sums(spark, root, fact_rows):
         share[r["test_type"]] += r["share_of_type"]
     assert all(abs(v - 1) < 1e-9 for v in share.values())
     assert reports.BROADCAST_ROW_LIMIT > 0
+
+
+def test_normalize_columns_and_collisions(spark):
+    df = spark.createDataFrame([(1, 2)], "`Lab Result ID` int, ` Unit ` int")
+    assert lab.normalize_columns(df).columns == ["lab_result_id", "unit"]
+    clash = spark.createDataFrame([(1, 2)], "`Test Type` int, `test_type` int")
+    with pytest.raises(lab.HeaderCollisionError):
+        lab.normalize_columns(clash)
+
+
+def test_ensure_measures(spark):
+    df = spark.createDataFrame([(1,)], "x int").withColumn(
+        "collected_time", F.lit("2024-01-01 23:00:00").cast("timestamp"))
+    out = lab.ensure_measures(df)
+    assert out.first()["result_date"].isoformat() == "2024-01-01"
+    assert out.first()["completed_time"] is None
+    with pytest.raises(Exception):
+        lab.ensure_measures(spark.createDataFrame([(1,)], "x int"))
+
+
+def test_read_csv_nulls_tokens_and_copy_csv(spark, tmp_folder):
+    # Made-up dimension rows written as CSV, one of them with a missing token.
+    path = os.path.join(tmp_folder, "dim.csv")
+    with open(path, "w") as fh:
+        fh.write('test_type_key,test_type\n1,"CBC, full"\n2,NA\n')
+    from labtrail.sources.csv import read_csv
+
+    rows = read_csv(spark, path).collect()
+    assert [tuple(r) for r in rows] == [("1", "CBC, full"), ("2", None)]
+    wh = warehouse.Warehouse(spark, "wh_copy_test", os.path.join(tmp_folder, "wh"))
+    assert wh.copy_csv("dim_test_type", path) == 2
+    assert wh.count("dim_test_type") == 2
