@@ -21,6 +21,7 @@ COMMON_STEPS = (
     ("dim_date", "cte_dim_date"),
     ("landed", "cte_landed"),
     ("upsert", "cte_upsert"),
+    ("inventory", "cte_inventory"),
 )
 
 
@@ -31,7 +32,11 @@ def _read(name: str) -> str:
 def reference_sql(query: str) -> str:
     """The complete DuckDB statement for ``query``."""
     ctes = ",\n".join(f"{name} AS (\n{_read(file)}\n)" for name, file in COMMON_STEPS)
-    return f"WITH {ctes}\n{_read(query)}"
+    body = _read(query)
+    if body[:5].upper() == "WITH ":
+        # The query's own steps follow the shared ones in the same WITH list.
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def reference_queries() -> dict[str, str]:
