@@ -113,11 +113,15 @@ def landed_runs(listing: DataFrame, feed: str) -> DataFrame:
 def with_landed_run(rows: DataFrame, listing: DataFrame, feed: str) -> DataFrame:
     """Attach to each raw line the landing run of its source file.
 
-    The per-file table is small next to the lines (one row per file); the
-    join is left to adaptive execution, which broadcasts it when its measured
-    size allows and shuffles otherwise.
+    The per-file table has one row per file, far fewer than lines.  It is
+    broadcast when its row count is within the checked limit, so even a
+    source file holding a large share of all lines causes no skewed shuffle;
+    beyond the limit it is an ordinary join, where adaptive skew handling
+    splits a hot file.
     """
-    return rows.join(landed_runs(listing, feed), "source_file")
+    from labtrail.operators.reports import broadcast_if_small
+
+    return rows.join(broadcast_if_small(landed_runs(listing, feed)), "source_file")
 
 
 LAB_REQUIRED = (
