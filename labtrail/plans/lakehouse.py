@@ -14,7 +14,6 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labtrail.operators import gold, lab, quality, warehouse
 from labtrail.sources.files import path_exists
@@ -160,7 +159,3 @@ def build_lakehouse(spark: SparkSession, raw: DataFrame, root: str, report_only:
                     stop_after: int | None = None) -> DataFrame:
     """Run the flow under ``root`` (resuming whatever an earlier run recorded)."""
     return Lakehouse(spark, root).build(raw, report_only, stop_after)
-
-
-def report_rows(report: DataFrame) -> DataFrame:
-    return report.orderBy(F.col("step_order"))

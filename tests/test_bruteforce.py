@@ -14,9 +14,12 @@ from labtrail.sources.csv import read_csv_text
 from labtrail.sources.tables import read_table
 
 
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def root(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
