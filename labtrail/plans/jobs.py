@@ -18,10 +18,12 @@ from labtrail.sources.tables import read_table, replace_table
 
 
 def lab_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lab feed, one row per CSV data line."""
     return read_table(spark, root, "lab_result_rows")
 
 
 def inventory_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The raw drug-inventory feed, one row per CSV data line."""
     return read_table(spark, root, "inventory_rows")
 
 
@@ -34,6 +36,7 @@ def silver(spark: SparkSession, root: str, carry_raw: tuple[str, ...] = ()) -> D
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
+    """The turnaround fact built from the raw lab feed (lazy, not written)."""
     return gold.fact_lab_turnaround(silver(spark, root))
 
 
@@ -110,61 +113,75 @@ def gold_test_type_summary(spark: SparkSession, root: str) -> DataFrame:
 # Reports -----------------------------------------------------------------------
 
 def monthly_test_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The test-type summary per calendar month of the result date."""
     return gold.monthly_test_type_summary(silver(spark, root))
 
 
 def daily_test_type_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Turnaround statistics per result date and test name, from the fact."""
     return reports.daily_test_type_turnaround(fact(spark, root))
 
 
 def weekday_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Mean turnaround per weekday and test name, the fact joined to the date dimension."""
     s = silver(spark, root)
     return reports.weekday_turnaround(gold.fact_lab_turnaround(s), gold.dim_date(s))
 
 
 def hourly_collection_load(spark: SparkSession, root: str) -> DataFrame:
+    """Tests and turnaround per UTC hour of collection and test name."""
     return reports.hourly_collection_load(fact(spark, root))
 
 
 def ward_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Turnaround per ward and test name, the fact joined to admissions."""
     return reports.ward_turnaround(fact(spark, root), read_table(spark, root, "admissions"))
 
 
 def slowest_results_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k slowest results of each test name."""
     return reports.slowest_results(fact(spark, root), k)
 
 
 def rolling_daily_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day rolling, row-weighted mean turnaround per test name."""
     return reports.rolling_daily_turnaround(fact(spark, root))
 
 
 def turnaround_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile turnaround per test name."""
     return reports.turnaround_percentiles(fact(spark, root))
 
 
 def approx_daily_unique_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients per result date, estimated within 5% (exact when small)."""
     return gold.approx_unique_patients(silver(spark, root), "result_date")
 
 
 def approx_test_type_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients per test name, estimated within 5% (exact when small)."""
     return gold.approx_unique_patients(silver(spark, root), "test_type")
 
 
 def pending_lab_results(spark: SparkSession, root: str,
                         as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Results collected before ``as_of`` and not yet completed, with minutes waited."""
     return reports.pending_lab_results(silver(spark, root), as_of)
 
 
 def unparsed_result_values(spark: SparkSession, root: str) -> DataFrame:
+    """Result texts that did not parse as numbers, per test name and text."""
     s = silver(spark, root, carry_raw=("result_value",))
     return reports.unparsed_result_values(s)
 
 
 def test_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Test names differing only in case, spacing or Unicode form."""
     return reports.test_type_variants(silver(spark, root))
 
 
 def catalog_unmatched_test_types(spark: SparkSession, root: str) -> DataFrame:
+    """Received test names missing from the catalog, with the code they fold to."""
     return reports.catalog_unmatched_test_types(
         silver(spark, root), read_table(spark, root, "test_catalog"))
 
@@ -190,10 +207,12 @@ def quarantine_lab_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_result_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Result ids arriving more than once, with copies and distinct versions."""
     return lab.duplicate_result_ids(lab_rows(spark, root))
 
 
 def feed_file_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Data and blank lines per landed file of both feeds."""
     return lab.feed_file_row_counts(lab_rows(spark, root), inventory_rows(spark, root),
                                     inventory.INVENTORY_COLUMNS)
 
@@ -208,10 +227,12 @@ def silver_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_latest_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reported stock per drug and ward."""
     return inventory.latest_stock(inventory.silver_inventory(inventory_rows(spark, root)))
 
 
 def inventory_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first rows of Silver inventory in arrival order (the feed's smoke check)."""
     return inventory.preview(inventory.silver_inventory(inventory_rows(spark, root)), n)
 
 
