@@ -123,9 +123,16 @@ def daily_test_type_turnaround(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekday_turnaround(spark: SparkSession, root: str) -> DataFrame:
-    """Mean turnaround per weekday and test name, the fact joined to the date dimension."""
-    s = silver(spark, root)
-    return reports.weekday_turnaround(gold.fact_lab_turnaround(s), gold.dim_date(s))
+    """Mean turnaround per weekday and test name, the fact joined to the date dimension.
+
+    Silver and the date dimension are written first, so the fact and the
+    dimension share one Silver build and the dimension's size is checked on
+    the stored table before it is broadcast.
+    """
+    ws = fresh_workspace(spark, "weekday")
+    silver_t = replace_table(spark, _silver_columns(silver(spark, root)), f"{ws}/silver")
+    dates = replace_table(spark, gold.dim_date(silver_t), f"{ws}/dim_date")
+    return reports.weekday_turnaround(gold.fact_lab_turnaround(silver_t), dates)
 
 
 def hourly_collection_load(spark: SparkSession, root: str) -> DataFrame:
