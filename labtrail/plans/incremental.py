@@ -20,6 +20,7 @@ from labtrail.operators.keys import append_members, dimension_keys
 from labtrail.sources.files import path_exists
 from labtrail.sources.landing import with_landed_run
 from labtrail.sources.tables import write_parquet
+from labtrail.streaming.state import new_keys_only
 
 log = logging.getLogger("labtrail")
 
@@ -73,9 +74,11 @@ class SilverMerge:
         typed = lab.type_lab_rows(batch, carry=("landed_run",))
         first = keep_first_by(typed.where(lab.has_keys(typed)), ["lab_result_id"],
                               [F.col("arrival_seq").asc()])
-        existing = self.table(through_run=run - 1).select("lab_result_id")
-        new_rows = first.join(existing, "lab_result_id", "left_anti").select(*lab.TYPED_COLUMNS)
+        first = first.persist()
+        existing = self.table(through_run=run - 1)
+        new_rows = new_keys_only(first, existing, "lab_result_id").select(*lab.TYPED_COLUMNS)
         rows = write_parquet(new_rows, f"{self.silver}/landed_run={run}")
+        first.unpersist()
         self.spark.createDataFrame([(run, rows)], "run int, inserted bigint").write.mode(
             "overwrite").parquet(f"{self.done_log}/run={run}")
         log.info("run %d: %d rows inserted into Silver", run, rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from labtrail.operators import gold, lab
 from labtrail.operators.dedup import keep_first, keep_first_by, keep_latest
 from labtrail.operators.inventory import INVENTORY_COLUMNS, inventory_cells
-from labtrail.streaming.state import AppendLog, VersionedTable, null_safe_anti_join
+from labtrail.streaming.state import AppendLog, VersionedTable, new_keys_only, null_safe_anti_join
 
 log = logging.getLogger("labtrail")
 
@@ -66,10 +66,12 @@ class SilverStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         typed = lab.type_lab_rows(batch, carry=("landed_run",))
-        first = keep_first(typed.where(lab.has_keys(typed)), ["lab_result_id"])
-        seen = self.silver.before(batch_id).select("lab_result_id")
-        new_rows = first.join(seen, "lab_result_id", "left_anti").select(*SILVER_COLUMNS)
+        # The batch is sized once and then joined, so keep it for both uses.
+        first = keep_first(typed.where(lab.has_keys(typed)), ["lab_result_id"]).persist()
+        new_rows = new_keys_only(first, self.silver.before(batch_id), "lab_result_id").select(
+            *SILVER_COLUMNS)
         self.silver.write(batch_id, new_rows)
+        first.unpersist()
         added = self.spark.read.schema(SILVER_SCHEMA).parquet(f"{self.silver.path}/batch={batch_id}")
         for listener in self.listeners:
             listener(batch_id, added)

@@ -68,6 +68,23 @@ class VersionedTable:
         return self.before(1 << 62)
 
 
+def new_keys_only(batch: DataFrame, stored: DataFrame, key: str,
+                  broadcast_limit: int = 5_000_000) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is not yet in ``stored``.
+
+    When the batch has at most ``broadcast_limit`` distinct keys they are
+    broadcast and matched against the stored keys where those are read, so
+    the stored side (which grows with every batch) is scanned but never
+    shuffled; only the few matches meet the batch.  Larger batches use an
+    ordinary anti join.
+    """
+    keys = batch.select(key).distinct()
+    if keys.limit(broadcast_limit + 1).count() > broadcast_limit:
+        return batch.join(stored.select(key), key, "left_anti")
+    present = stored.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+    return batch.join(F.broadcast(present), key, "left_anti")
+
+
 def null_safe_anti_join(new: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``new`` equal to no row of ``seen`` in ``columns`` (null equals null)."""
     s = seen.select(*[F.col(c).alias(f"__seen_{c}") for c in columns])
