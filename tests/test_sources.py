@@ -83,3 +83,25 @@ def test_layer_rules(spark, tmp_folder):
     out = read_layer(spark, mixed)
     assert dict(out.dtypes)["v"] == "double"
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2.0), (2, 2.5)]
+
+
+def test_csv_export_text(spark, tmp_folder):
+    # Made-up Silver rows exercising the text rules of the export.
+    from labtrail.plans.exports import EXPORT_COLUMNS, export_silver
+
+    rows = spark.createDataFrame([
+        ("L1", " P1 ", None, 'CBC, "full"', 1000.0, "g/dL",
+         dt.datetime(2024, 1, 1, 8, 0, 0), dt.datetime(2024, 1, 1, 9, 0, 0, 500000),
+         dt.date(2024, 1, 1), "line\nbreak"),
+        ("L2", "P2", "A1", "TSH", float("inf"), None, None, None, None, None),
+        ("L3", "P3", "A2", "BMP", 5.25, "u", None, None, None, None),
+    ], "lab_result_id string, patient_id string, admission_id string, test_type string, "
+       "result_value double, unit string, collected_time timestamp, completed_time timestamp, "
+       "result_date date, remarks string")
+    path = os.path.join(tmp_folder, "export")
+    export_silver(spark, rows.select(*EXPORT_COLUMNS), path)
+    text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path))
+                   if f.endswith(".csv"))
+    assert '"CBC, ""full"""' in text and " P1 " in text and '"line\nbreak"' in text
+    assert "1000.0" in text and ",inf," in text and "5.25" in text
+    assert "2024-01-01 08:00:00," in text and "2024-01-01 09:00:00.500000" in text
