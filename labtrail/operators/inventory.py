@@ -120,3 +120,22 @@ def preview(silver: DataFrame, n: int = 5) -> DataFrame:
     require_rows(silver, "Silver inventory")
     return silver.orderBy("arrival_seq").limit(n)
 
+
+
+def reorder_alerts(silver: DataFrame) -> DataFrame:
+    """Drug and ward pairs whose latest reported stock is at or below the reorder level.
+
+    The latest row per pair is the one from :func:`latest_stock`; both numbers
+    must parse, otherwise the pair cannot be judged and is left out.
+    """
+    latest = latest_stock(silver).select("drug_code", "ward", "drug_name", "quantity",
+                                         "updated_at", "arrival_seq")
+    levels = silver.select("arrival_seq", parse_number("reorder_level").alias("reorder_level"))
+    return (
+        latest.join(levels, "arrival_seq")
+        .where(F.col("quantity").isNotNull() & F.col("reorder_level").isNotNull()
+               & (F.col("quantity") <= F.col("reorder_level")))
+        .select("drug_code", "ward", "drug_name", "quantity", "reorder_level",
+                (F.col("reorder_level") - F.col("quantity")).alias("shortfall"), "updated_at")
+        .orderBy("drug_code", "ward")
+    )

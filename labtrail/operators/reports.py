@@ -201,3 +201,20 @@ def catalog_unmatched_test_types(silver: DataFrame, catalog: DataFrame) -> DataF
 def latest_by_update(df: DataFrame, keys: list[str], updated: str = "updated_at") -> DataFrame:
     """Per key, the row with the greatest ``updated`` (nulls last), then latest arrival."""
     return keep_first_by(df, keys, [F.col(updated).desc_nulls_last(), F.col("arrival_seq").desc()])
+
+
+def admission_type_turnaround(fact: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Per admission type (emergency, elective, ...) and test name: tests and minutes.
+
+    Fact rows without a known admission are grouped under a null admission
+    type only when the admission exists but has no type; unmatched rows are
+    left out, as in the ward report.
+    """
+    adm = admissions.select("admission_id", "admission_type")
+    joined = fact.where(F.col("admission_id").isNotNull()).join(adm, "admission_id")
+    return joined.groupBy("admission_type", "test_type").agg(
+        F.count("*").alias("tests"),
+        mean_minutes(turnaround_micros()).alias("avg_minutes"),
+        F.percentile_approx("turnaround_minutes", 0.9, 10_000).alias("p90_minutes"),
+        F.max("turnaround_minutes").alias("max_minutes"),
+    ).orderBy("admission_type", "test_type")

@@ -278,3 +278,14 @@ def build_lakehouse_restart(spark: SparkSession, root: str, report_only: bool =
     except StopRequested:
         pass
     return run(spark, raw, ws, report_only).orderBy("step_order")
+
+
+def inventory_reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Drug and ward pairs whose latest stock is at or below the reorder level."""
+    return inventory.reorder_alerts(inventory.silver_inventory(inventory_rows(spark, root)))
+
+
+def admission_type_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Turnaround per admission type and test name, the fact joined to admissions."""
+    return reports.admission_type_turnaround(fact(spark, root),
+                                             read_table(spark, root, "admissions"))

@@ -256,3 +256,23 @@ def test_read_csv_nulls_tokens_and_copy_csv(spark, tmp_folder):
     wh = warehouse.Warehouse(spark, "wh_copy_test", os.path.join(tmp_folder, "wh"))
     assert wh.copy_csv("dim_test_type", path) == 2
     assert wh.count("dim_test_type") == 2
+
+
+def test_admission_type_turnaround(spark, root, fact_rows):
+    adm = {r["admission_id"]: r["admission_type"]
+           for r in read_table(spark, root, "admissions").collect()}
+    groups = defaultdict(list)
+    for r in fact_rows:
+        if r["admission_id"] is not None and r["admission_id"] in adm:
+            groups[(adm[r["admission_id"]], r["test_type"])].append(r["turnaround_minutes"])
+    got = {(r["admission_type"], r["test_type"]): r
+           for r in jobs.admission_type_turnaround(spark, root).collect()}
+    assert set(got) == set(groups)
+    for key, vals in groups.items():
+        vals.sort()
+        row = got[key]
+        assert row["tests"] == len(vals) and row["max_minutes"] == vals[-1]
+        assert abs(row["avg_minutes"] - sum(vals) / len(vals)) < 1e-9 * max(1.0, abs(vals[-1]))
+        target = math.ceil(0.9 * len(vals))
+        ranks = [i + 1 for i, v in enumerate(vals) if v == row["p90_minutes"]]
+        assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * len(vals)
