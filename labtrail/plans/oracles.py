@@ -31,8 +31,13 @@ def _read(name: str) -> str:
 
 def reference_sql(query: str) -> str:
     """The complete DuckDB statement for ``query``."""
+    return with_common_steps(_read(query))
+
+
+def with_common_steps(body: str) -> str:
+    """``body`` (a SELECT, or a WITH list ending in one) after the shared steps."""
     ctes = ",\n".join(f"{name} AS (\n{_read(file)}\n)" for name, file in COMMON_STEPS)
-    body = _read(query)
+    body = body.strip().rstrip(";")
     if body[:5].upper() == "WITH ":
         # The query's own steps follow the shared ones in the same WITH list.
         return f"WITH {ctes},\n{body[5:]}"
