@@ -241,3 +241,28 @@ def strict_per_file(raw: DataFrame, remarks_files: DataFrame) -> DataFrame:
         .agg(F.min("arrival_seq").alias("arrival_seq"))
     )
     return kept.select("arrival_seq", "source_file", *data_cols)
+
+
+def file_quality(raw: DataFrame) -> DataFrame:
+    """Per landed file: lines, and how many became Silver rows or were set aside, by reason.
+
+    One pass: keyed lines are ranked per result id by arrival (the Silver
+    rule); the rest are blank or missing a key.  For every file
+    ``lines = silver_rows + blank + missing_key + duplicate``.
+    """
+    typed = type_lab_rows(raw, carry=("source_file",))
+    keyed = typed.where(has_keys(typed))
+    w = Window.partitionBy("lab_result_id").orderBy(F.col("arrival_seq"))
+    ranked = keyed.select("source_file", F.when(F.row_number().over(w) == 1, "silver")
+                          .otherwise("duplicate").alias("outcome"))
+    unkeyed = typed.where(~has_keys(typed)).select(
+        "source_file",
+        F.when(blank_flag(LAB_COLUMNS), "blank").otherwise("missing_key").alias("outcome"))
+    outcomes = ranked.unionByName(unkeyed)
+    return outcomes.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("outcome") == "silver").alias("silver_rows"),
+        F.count_if(F.col("outcome") == "blank").alias("blank"),
+        F.count_if(F.col("outcome") == "missing_key").alias("missing_key"),
+        F.count_if(F.col("outcome") == "duplicate").alias("duplicate"),
+    ).orderBy("source_file")

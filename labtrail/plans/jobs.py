@@ -289,3 +289,8 @@ def admission_type_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Turnaround per admission type and test name, the fact joined to admissions."""
     return reports.admission_type_turnaround(fact(spark, root),
                                              read_table(spark, root, "admissions"))
+
+
+def lab_feed_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed lab file: lines, Silver rows, and lines set aside by reason."""
+    return lab.file_quality(lab_rows(spark, root))
