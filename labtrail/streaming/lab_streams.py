@@ -127,7 +127,7 @@ class DailySummaryStream:
         keyed = added.where(F.col("result_date").isNotNull())
         pairs = keyed.where(F.col("patient_id").isNotNull()).select(
             "result_date", "patient_id").distinct()
-        fresh = pairs.join(self.pairs.before(batch_id), ["result_date", "patient_id"], "left_anti")
+        fresh = new_keys_only(pairs, self.pairs.before(batch_id), ["result_date", "patient_id"])
         self.pairs.write(batch_id, fresh)
         fresh_counts = (self.spark.read.schema(PAIRS_SCHEMA)
                         .parquet(f"{self.pairs.path}/batch={batch_id}")

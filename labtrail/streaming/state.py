@@ -68,9 +68,9 @@ class VersionedTable:
         return self.before(1 << 62)
 
 
-def new_keys_only(batch: DataFrame, stored: DataFrame, key: str,
+def new_keys_only(batch: DataFrame, stored: DataFrame, key: str | list[str],
                   broadcast_limit: int = 5_000_000) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not yet in ``stored``.
+    """Rows of ``batch`` whose ``key`` (one column or several) is not yet in ``stored``.
 
     When the batch has at most ``broadcast_limit`` distinct keys they are
     broadcast and matched against the stored keys where those are read, so
@@ -78,11 +78,12 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, key: str,
     shuffled; only the few matches meet the batch.  Larger batches use an
     ordinary anti join.
     """
-    keys = batch.select(key).distinct()
+    cols = [key] if isinstance(key, str) else list(key)
+    keys = batch.select(*cols).distinct()
     if keys.limit(broadcast_limit + 1).count() > broadcast_limit:
-        return batch.join(stored.select(key), key, "left_anti")
-    present = stored.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
-    return batch.join(F.broadcast(present), key, "left_anti")
+        return batch.join(stored.select(*cols), cols, "left_anti")
+    present = stored.select(*cols).join(F.broadcast(keys), cols, "left_semi").distinct()
+    return batch.join(F.broadcast(present), cols, "left_anti")
 
 
 def null_safe_anti_join(new: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
