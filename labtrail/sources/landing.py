@@ -25,13 +25,15 @@ def candidates(listing: DataFrame) -> DataFrame:
 
 
 def check_every_run_has_files(listing: DataFrame) -> None:
-    """Fail when some (feed, run) of the listing has no candidate file."""
+    """Fail when some (feed, run) of the listing has no candidate file.
+
+    The check returns at most one row per feed and run, a handful.
+    """
     empty = (
         listing.groupBy("feed", "run_no")
         .agg(F.count_if(F.col("file_name").endswith(".csv")).alias("n"))
         .where(F.col("n") == 0)
         .orderBy("feed", "run_no")
-        .limit(5)
         .collect()
     )
     if empty:
