@@ -35,6 +35,9 @@ FACT_SCHEMA = (
     "turnaround_minutes double, turnaround_hours double, arrival_seq bigint"
 )
 FACT_COLUMNS = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
+# Batches with at most this many distinct result ids broadcast them to find
+# where earlier versions are stored; larger batches use a shuffle join.
+BROADCAST_KEYS = 5_000_000
 INVENTORY_SCHEMA = (
     "arrival_seq bigint, source_file string, "
     + ", ".join(f"{c} string" for c in INVENTORY_COLUMNS) + ", landed_run int"
@@ -172,12 +175,26 @@ class LatestResultStream:
     """The turnaround fact upserted with every arriving copy of a result.
 
     A stored row is replaced only by a copy completed later, or equally late
-    but arriving later; each batch writes a new version of the fact.
+    but arriving later.  The fact is stored by result date, and a batch
+    rewrites only the dates it touches: the dates of its own rows and those
+    where earlier versions of its ids are stored (found by broadcasting the
+    batch's ids within a checked size).  A small manifest names, per date,
+    the batch whose folder holds that date's current rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.fact = VersionedTable(spark, f"{root}/fact", FACT_SCHEMA)
+        self.data = f"{root}/fact/data"
+        self.manifest = VersionedTable(spark, f"{root}/fact/manifest", "result_date date, batch bigint")
+
+    def current(self, batch_id: int) -> DataFrame:
+        """The fact as left by the batches before ``batch_id``."""
+        manifest = self.manifest.before(batch_id)
+        if manifest.isEmpty():
+            return self.spark.createDataFrame([], FACT_SCHEMA)
+        stored = self.spark.read.schema(FACT_SCHEMA + ", batch bigint").parquet(self.data)
+        live = stored.join(F.broadcast(manifest), ["result_date", "batch"], "left_semi")
+        return live.select(*FACT_COLUMNS)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         typed = lab.type_lab_rows(batch)
@@ -186,12 +203,28 @@ class LatestResultStream:
                     .where(F.col("turnaround_minutes") >= 0)
                     .withColumn("turnaround_hours", F.col("turnaround_minutes") / F.lit(60.0))
                     .select(*FACT_COLUMNS))
-        incoming = keep_latest(measured, ["lab_result_id"])
-        merged = keep_latest(self.fact.before(batch_id).unionByName(incoming), ["lab_result_id"])
-        self.fact.write(batch_id, merged)
+        incoming = keep_latest(measured, ["lab_result_id"]).persist()
+        current = self.current(batch_id)
+        ids = incoming.select("lab_result_id")
+        earlier = current.select("lab_result_id", "result_date")
+        if ids.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+            earlier = earlier.join(F.broadcast(ids), "lab_result_id", "left_semi")
+        else:
+            earlier = earlier.join(ids, "lab_result_id", "left_semi")
+        touched = (incoming.select("result_date").unionByName(earlier.select("result_date"))
+                   .distinct().persist())
+        old_rows = current.join(F.broadcast(touched), "result_date", "left_semi")
+        merged = keep_latest(old_rows.unionByName(incoming), ["lab_result_id"])
+        merged.write.mode("overwrite").partitionBy("result_date").parquet(
+            f"{self.data}/batch={batch_id}")
+        manifest = (self.manifest.before(batch_id).join(F.broadcast(touched), "result_date", "left_anti")
+                    .unionByName(touched.select("result_date", F.lit(batch_id).cast("bigint").alias("batch"))))
+        self.manifest.write(batch_id, manifest)
+        touched.unpersist()
+        incoming.unpersist()
 
     def table(self) -> DataFrame:
-        return self.fact.table()
+        return self.current(1 << 62)
 
 
 class InventoryStream:
