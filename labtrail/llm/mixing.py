@@ -26,6 +26,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def row_key() -> Column:
+    """A hash that tells rows of (doc_id, source, text) apart."""
+    return F.struct(F.xxhash64("doc_id", "source", "text").alias("a"), F.xxhash64("text", "doc_id", F.lit(1)).alias("b"))
+
+
 def source_targets(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     """Words to take per source, from ``sizes`` (source, size).
 
@@ -91,14 +96,13 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     """How often to take each document: ``docs`` (doc_id, source, text) to one row each.
 
     Returns doc_id, source, size (words), source_size, target, copies and taken
-    (copies times size), and ``row_key``, a hash of doc_id, source and text.  A document is
+    (copies times size), and ``row_key``.  A document is
     taken at most MAX_REPEATS times; the words taken of a source differ from its
     target by half a document at most.  Documents without words cost nothing and
     are taken once.  Null sources form one source.  Rows that repeat in full are
     rounded one by one but share their copies evenly.  An empty table gives an empty one.
     """
-    key = F.struct(F.xxhash64("doc_id", "source", "text").alias("a"), F.xxhash64("text", "doc_id", F.lit(1)).alias("b"))
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("row_key")), "sizes")
+    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key().alias("row_key")), "sizes")
     targets = saved(source_targets(sized.select("source", "size")), "targets").withColumnRenamed("source", "_source")
     wanted = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.llm import archives, decontamination, mixing, nearest, pii, sharding
+from labtrail.llm import archives, decontamination, jaccard, mixing, nearest, pii, quality, sharding, toxicity
+from labtrail.llm.numbering import numbered
+from labtrail.llm.storage import saved
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,8 +26,8 @@ def packed_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
     docs = _table(spark, root, "documents").select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.xxhash64("text").alias("text_hash"))
-    placed = sharding.pack_groups(sharding.saved(docs, "sizes"), ["text_hash", "text_crc32", "size"], "size", ["doc_id"], shards=shards)
-    return sharding.numbered(placed, "shard", ["doc_id"], "slot").select(
+    placed = sharding.pack_groups(saved(docs, "sizes"), ["text_hash", "text_crc32", "size"], "size", ["doc_id"], shards=shards)
+    return numbered(placed, "shard", ["doc_id"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
@@ -50,3 +52,32 @@ def nearest_vectors(spark: SparkSession, root: str, every: int = 50, k: int = 5)
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in every document."""
     return pii.find_personal_data(_table(spark, root, "documents"))
+
+
+def _held_out() -> Column:
+    """Whether a document is kept out of training: a third of all, by a hash of doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def _scored(docs: DataFrame, score: Column, least: float) -> DataFrame:
+    return docs.select("doc_id", _held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= least).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of two thirds."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.learn_toxicity(docs, labels.filter(~_held_out()))
+    return _scored(docs, toxicity.toxicity_score("text", model), 0.7)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the good labels of two thirds."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = quality.learn_quality(docs, labels.filter(~_held_out()))
+    return _scored(docs, quality.quality_score("text", model), 0.5)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard.near_duplicates(_table(spark, root, "documents"))
