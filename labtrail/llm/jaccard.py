@@ -8,9 +8,10 @@ unlike texts but costs more to read.  The join works in steps:
    similar texts share a tenth of their size.  Texts that share less drop out.
 2. The shared shingles of the others are put in order from rare to common.  Each text
    picks how many matches to demand, by the estimated cost of reading and verifying.
-3. Each text is compared with the most central text that it shares shingles with.
+3. Each text is compared with the most central text that it shares shingles with, its hub.
    This links large groups of near copies without comparing all their pairs.
-4. Texts not yet linked with each other are paired by their prefixes and verified.
+4. Texts not yet linked with each other are paired by their prefixes and verified.  What two
+   texts have in common with the same hub bounds what they can share, and rules out most pairs.
 
 Equal sets are one node throughout, known by a 64-bit hash.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtrail.llm.components import components
@@ -103,13 +104,14 @@ def _adapt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     cost[demand] = reads + VERIFY_COST * reads / demand
             demand = min(cost, key=cost.get)
             length = len(texts) - must + demand
-            rows.append((shingles[:length], node.as_py(), size, demand, len(texts)))
+            rows.append((shingles[:length], node.as_py(), size, demand, len(texts), np.arange(length, dtype=np.int32)))
         if rows:
             count = [len(r[0]) for r in rows]
             column = lambda i, kind: pa.array(np.repeat(np.array([r[i] for r in rows], kind), count))
             yield pa.record_batch(
-                [pa.array(np.concatenate([r[0] for r in rows])), column(1, np.int64), column(2, np.int32), column(3, np.int32), column(4, np.int32)],
-                names=["shingle", "node", "size", "demand", "common"])
+                [pa.array(np.concatenate([r[0] for r in rows])), column(1, np.int64), column(2, np.int32), column(3, np.int32), column(4, np.int32),
+                 pa.array(np.concatenate([r[5] for r in rows]))],
+                names=["shingle", "node", "size", "demand", "common", "place"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +120,39 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets overlap enough."""
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the number of shingles they share and whether that is enough."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"_{name}"))
-    shared = F.size(F.array_intersect("_a", "_b"))
+    either = F.size("_a") + F.size("_b") - F.col("shared")
     return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .filter(shared * 100 >= PERCENT * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
+        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
+        .select("a", "b", "shared", (F.col("shared") * 100 >= PERCENT * either).alias("similar"))
     )
 
 
+def _prefix_share(size: str) -> Column:
+    """What the hash-ordered prefix of a set adds to its size less the overlap it was made for."""
+    return F.greatest(F.lit(1), F.floor(F.col(size) / 10)) - F.ceil(F.col(size) * PERCENT / 100)
+
+
+def _may_match() -> Column:
+    """Whether a shared prefix shingle can belong to a similar pair; columns of the second text begin with _."""
+    overlap = F.floor(((F.col("size") + F.col("_size")) * PERCENT + 99 + PERCENT) / (100 + PERCENT))
+    shared = overlap + F.least(_prefix_share("size"), _prefix_share("_size"))
+    early = F.least("demand", "_demand") - shared
+    by_hub = F.least("inside", "_inside") + F.least(F.col("size") - F.col("inside"), F.col("_size") - F.col("_inside"))
+    return (
+        (F.col("node") < F.col("_node")) & (F.col("root") != F.col("_root")) & _fits("size", "_size")
+        & (F.col("place") < F.col("common") + early) & (F.col("_place") < F.col("_common") + early)
+        & ((F.col("hub") != F.col("_hub")) | (by_hub >= overlap))
+    )
+
+
+def _fits(one: str, other: str) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return (F.col(one) * 100 >= F.col(other) * PERCENT) & (F.col(other) * 100 >= F.col(one) * PERCENT)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -146,7 +171,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("node", "size").agg(F.sort_array(F.collect_set(F.struct("_texts", "shingle"))).alias("shared"))
         .filter(F.size("shared") >= F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10)))
     )
-    prefixes = saved(shared.mapInArrow(_adapt, "shingle long, node long, size int, demand int, common int"), "prefixes")
+    prefixes = saved(shared.mapInArrow(_adapt, "shingle long, node long, size int, demand int, common int, place int"), "prefixes")
     nodes = prefixes.select("node").distinct()
     keepers = named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("_id"))
     sets = saved(
@@ -154,29 +179,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .mapInArrow(_whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     # step 3: the text that has most of its shingles in common with others is nearest to a group's origin
-    central = F.struct((F.col("size") - F.lit(3) * F.col("common")).alias("rest"), F.col("node").alias("hub"), F.col("size").alias("hub_size"))
+    central = F.struct(-F.col("common") / (F.col("size") + _prefix_share("size")), -F.col("size"), F.col("node").alias("hub"), F.col("size").alias("hub_size"))
     hubs = prefixes.groupBy("shingle").agg(F.min(central).alias("_hub")).select("shingle", "_hub.hub", "_hub.hub_size")
-    fits = lambda one, other: (F.col(one) * 100 >= F.col(other) * PERCENT) & (F.col(other) * 100 >= F.col(one) * PERCENT)
     to_hubs = (
-        prefixes.join(hubs, "shingle").filter((F.col("node") != F.col("hub")) & fits("size", "hub_size"))
+        prefixes.join(hubs, "shingle").filter((F.col("node") != F.col("hub")) & _fits("size", "hub_size"))
         .groupBy("node", "hub").count()
         .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
     )
-    linked = saved(_similar(to_hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "linked")
+    compared = saved(_compare(to_hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "compared")
+    linked = compared.filter("similar").select("a", "b")
     groups = saved(components(linked), "groups")
 
-    # step 4: everything else, except pairs within a group
-    root = F.coalesce("root", "node")
-    open_rows = saved(prefixes.join(groups, "node", "left").withColumn("root", root), "open")
+    # step 4: everything else, except pairs within a group; a hub is its own hub
+    is_hub = compared.select(F.col("b").alias("node")).distinct().withColumn("_is_hub", F.lit(True))
+    open_rows = saved(
+        prefixes.join(groups, "node", "left").join(is_hub, "node", "left")
+        .join(compared.select(F.col("a").alias("node"), F.col("b").alias("_hub"), "shared"), "node", "left")
+        .withColumns({
+            "root": F.coalesce("root", "node"),
+            "hub": F.when(F.col("_is_hub") | F.col("_hub").isNull(), F.col("node")).otherwise(F.col("_hub")),
+            "inside": F.when(F.col("_is_hub") | F.col("_hub").isNull(), F.col("size")).otherwise(F.col("shared"))})
+        .drop("_is_hub", "_hub", "shared"), "open")
     mixed = open_rows.groupBy("shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high").select("shingle")
     rest = open_rows.join(mixed, "shingle")
-    other = rest.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("node", "size", "demand", "root")))
+    other = rest.select("shingle", *(F.col(c).alias(f"_{c}") for c in rest.columns if c != "shingle"))
     met = (
-        rest.join(other, "shingle").filter((F.col("node") < F.col("_node")) & (F.col("root") != F.col("_root")) & fits("size", "_size"))
+        rest.join(other, "shingle").filter(_may_match())
         .groupBy(F.col("node").alias("a"), F.col("_node").alias("b")).agg(F.count("*").alias("_met"), F.first(F.least("demand", "_demand")).alias("_least"))
         .filter("_met >= _least").select("a", "b")
     )
-    links = linked.unionByName(_similar(met, sets))
+    links = linked.unionByName(_compare(met, sets).filter("similar").select("a", "b"))
     roots = components(links)
     grouped = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
