@@ -42,6 +42,8 @@ def parse_timestamp(c: str | Column) -> Column:
     session clock).  Impossible dates such as 2024-02-30 become null.
     """
     core = F.regexp_extract(_col(c), TIMESTAMP_PATTERN, 1)
+    # the cast needs seconds before an offset
+    core = F.regexp_replace(core, r"^(.{10}[ T][0-9]{2}:[0-9]{2})(Z|[+-])", "$1:00$2")
     return F.when(core != "", core.try_cast("timestamp"))
 
 

@@ -76,11 +76,10 @@ def append_members(existing: DataFrame, candidates: DataFrame, col: str, key: st
                    extra: Sequence[str] = ()) -> DataFrame:
     """New rows for values of ``candidates`` not yet in ``existing``.
 
-    Keys continue after the current maximum (0 when empty), in natural order
+    Keys continue after the current maximum (0 when empty), in code-point order
     of the new values; existing rows are not touched or returned.
     """
     current_max = existing.agg(F.max(key)).first()[0] or 0
     fresh = candidates.select(col, *extra).where(F.col(col).isNotNull()).dropDuplicates([col])
     fresh = fresh.join(existing.select(col), col, "left_anti")
-    order = natural_order(fresh, col)
-    return dense_keys(fresh, key, order, start=current_max + 1).select(key, col, *extra)
+    return dense_keys(fresh, key, [F.col(col)], start=current_max + 1).select(key, col, *extra)

@@ -1,5 +1,5 @@
 SELECT patient_id, count(*) AS total_tests, min(result_date) AS first_test_date,
-       max(result_date) AS last_test_date, CASE WHEN max(abs(result_value)) < 1e9 THEN CAST(sum(CASE WHEN abs(result_value) < 1e9 THEN CAST(round(result_value * 1e9) AS HUGEINT) END) AS DOUBLE) / count(result_value) / 1e9 ELSE avg(result_value) END AS avg_result_value,
+       max(result_date) AS last_test_date, avg(result_value) AS avg_result_value,
        CAST(sum(epoch_us(completed_time) - epoch_us(collected_time)) AS DOUBLE) / count(epoch_us(completed_time) - epoch_us(collected_time)) / 60000000.0 AS avg_turnaround_minutes,
        count(DISTINCT test_type) AS distinct_test_types
 FROM silver WHERE patient_id IS NOT NULL GROUP BY patient_id ORDER BY patient_id

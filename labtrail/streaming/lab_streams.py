@@ -84,23 +84,21 @@ class SilverStream:
 
 
 PARTS_SCHEMA = (
-    "result_date date, total_tests bigint, n_values bigint, value_nanos decimal(38,0), "
-    "max_abs double, min_result_value double, max_result_value double, "
+    "result_date date, total_tests bigint, n_values bigint, value_sum double, "
+    "min_result_value double, max_result_value double, "
     "turnaround_micros decimal(38,0), n_turnarounds bigint, unique_patients bigint"
 )
 PAIRS_SCHEMA = "result_date date, patient_id string"
 
 
 def day_partials(rows: DataFrame) -> DataFrame:
-    """Mergeable per-date partials: counts, exact decimal sums, extremes."""
+    """Mergeable per-date partials: counts, sums, extremes."""
     v = F.col("result_value")
     micros = gold.turnaround_micros()
     return rows.where(F.col("result_date").isNotNull()).groupBy("result_date").agg(
         F.count(F.lit(1)).alias("total_tests"),
         F.count(v).alias("n_values"),
-        F.sum(F.when(F.abs(v) < gold.FIXED_POINT_LIMIT,
-                     F.round(v * F.lit(1e9)).cast("decimal(38,0)"))).alias("value_nanos"),
-        F.max(F.abs(v)).alias("max_abs"),
+        F.sum(v).alias("value_sum"),
         F.min(v).alias("min_result_value"),
         F.max(v).alias("max_result_value"),
         F.sum(micros.cast("decimal(38,0)")).alias("turnaround_micros"),
@@ -111,12 +109,10 @@ def day_partials(rows: DataFrame) -> DataFrame:
 class DailySummaryStream:
     """The daily summary kept current as Silver rows stream in.
 
-    The state is exact and mergeable: per date, counts, decimal sums and
-    extremes, plus the (date, patient) pairs seen so far for exact distinct
-    counts.  Each batch folds its own partials and its new pairs into the
-    state, touching nothing else.  Only a date holding a value of magnitude
-    1e9 or more (whose mean falls back to a double mean) is recomputed from
-    its Silver rows.  Late rows simply update their date.
+    The state is mergeable: per date, counts, sums and extremes, plus the
+    (date, patient) pairs seen so far for exact distinct counts.  Each batch
+    folds its own partials and its new pairs into the state, touching nothing
+    else.  Late rows simply update their date.
     """
 
     def __init__(self, spark: SparkSession, root: str, silver: SilverStream):
@@ -140,8 +136,7 @@ class DailySummaryStream:
         merged = self.parts.before(batch_id).unionByName(batch_parts).groupBy("result_date").agg(
             F.sum("total_tests").alias("total_tests"),
             F.sum("n_values").alias("n_values"),
-            F.sum("value_nanos").alias("value_nanos"),
-            F.max("max_abs").alias("max_abs"),
+            F.sum("value_sum").alias("value_sum"),
             F.min("min_result_value").alias("min_result_value"),
             F.max("max_result_value").alias("max_result_value"),
             F.sum("turnaround_micros").alias("turnaround_micros"),
@@ -153,15 +148,9 @@ class DailySummaryStream:
 
     def _summary(self, batch_id: int) -> DataFrame:
         parts = self.parts.before(batch_id + 1)
-        large = parts.where(F.col("max_abs") >= gold.FIXED_POINT_LIMIT).select("result_date")
-        double_means = (self.silver.silver.before(batch_id + 1)
-                        .join(large, "result_date", "left_semi")
-                        .groupBy("result_date").agg(F.avg("result_value").alias("double_mean")))
-        exact = F.col("value_nanos").cast("double") / F.col("n_values") / F.lit(1e9)
-        return parts.join(double_means, "result_date", "left").select(
+        return parts.select(
             "result_date", "total_tests", "unique_patients",
-            F.when(F.col("max_abs") < gold.FIXED_POINT_LIMIT, exact)
-            .otherwise(F.col("double_mean")).alias("avg_result_value"),
+            (F.col("value_sum") / F.col("n_values")).alias("avg_result_value"),
             "min_result_value", "max_result_value",
             (F.col("turnaround_micros").cast("double") / F.col("n_turnarounds")
              / F.lit(60_000_000.0)).alias("avg_turnaround_minutes"),

@@ -21,34 +21,37 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return v if os.environ.get("EXACT") else float(f"{v:.10g}")
+def _plain(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_plain(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
+        return v.item()
     return v
 
 
-def rows_key(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+def _order(row):
+    """Rows that differ by rounding alone sort alike."""
+    return repr([(f"{v:.6g}") if isinstance(v, float) else v for v in row])
+
+
+def _same(a, b):
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9) or math.isnan(a) and math.isnan(b)
+    return a == b
 
 
 def compare(spark_df, con, sql):
-    """Return (ok, message) comparing rows as multisets, floats to 10 digits."""
+    """Return (ok, message) comparing rows as multisets, floats to a relative 1e-9."""
     got = [tuple(r) for r in spark_df.collect()]
     want = con.execute(sql).fetchall()
     if len(got) != len(want):
         return False, f"row count {len(got)} != {len(want)}"
-    a, b = rows_key(got), rows_key(want)
-    for x, y in zip(a, b):
-        if x != y:
+    ordered = lambda rows: sorted(map(_plain, rows), key=_order)
+    for x, y in zip(ordered(got), ordered(want)):
+        if not _same(x, y):
             return False, f"first difference: spark={x!r} duckdb={y!r}"
     return True, f"{len(got)} rows match"

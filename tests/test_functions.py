@@ -67,3 +67,10 @@ def test_fold(spark):
     got = values(spark, names, fold_text)
     assert got == [fold_python(n) for n in names]
     assert got[:4] == ["cbc"] * 4 and got[4] == got[5] == "troponin i" and got[6] == "tsh"
+
+
+def test_offset_without_seconds(spark):
+    rows = [("2024-01-01 08:00Z",), ("2024-01-01T08:00+01:00",), ("2024-01-01 08:00-02:30",), ("2024-01-01 08:00:05Z",)]
+    found = spark.createDataFrame(rows, "t string").select(parse_timestamp("t").cast("string")).collect()
+    assert [r[0] for r in found] == [
+        "2024-01-01 08:00:00", "2024-01-01 07:00:00", "2024-01-01 10:30:00", "2024-01-01 08:00:05"]

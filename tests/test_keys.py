@@ -1,4 +1,4 @@
-from labtrail.operators.keys import dense_keys, dimension_keys, natural_order
+from labtrail.operators.keys import append_members, dense_keys, dimension_keys, natural_order
 
 
 def keyed(spark, values, partitions):
@@ -29,3 +29,9 @@ def test_open_assignment_is_dense(spark):
 def test_natural_order_of_empty_input(spark):
     df = spark.createDataFrame([], "v string")
     assert natural_order(df, "v")
+
+
+def test_new_members_are_keyed_in_text_order(spark):
+    old = spark.createDataFrame([("1", 1)], "v string, k long")
+    new = spark.createDataFrame([("9",), ("10",), ("1",)], "v string")
+    assert {r.v: r.k for r in append_members(old, new, "v", "k").collect()} == {"10": 2, "9": 3}

@@ -105,3 +105,11 @@ def test_csv_export_text(spark, tmp_folder):
     assert '"CBC, ""full"""' in text and " P1 " in text and '"line\nbreak"' in text
     assert "1000.0" in text and ",inf," in text and "5.25" in text
     assert "2024-01-01 08:00:00," in text and "2024-01-01 09:00:00.500000" in text
+
+
+def test_wide_files_keep_every_column(spark, tmp_folder):
+    names = [f"n{i}" for i in range(300)]
+    with open(os.path.join(tmp_folder, "wide.csv"), "w") as out:
+        out.write(",".join(names) + "\n" + ",".join(map(str, range(300))) + "\n")
+    rows, _ = read_csv_folder(spark, tmp_folder)
+    assert [rows.first()[n] for n in names] == [str(i) for i in range(300)]
