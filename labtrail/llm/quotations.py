@@ -62,18 +62,18 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         "conv_id", "turn", "parent_turn", deepest.alias("quoted_levels"), own_text(F.col("text")).alias("text"))
     linked = saved(linked, "linked")
 
-    # each round doubles how far up every message looks
+    # each round doubles how far up the messages look that have not reached a beginning
+    first = F.col("parent_turn").isNull()
     above = linked.select("conv_id", "turn", F.coalesce("parent_turn", "turn").alias("root_turn"),
-                          F.when(F.col("parent_turn").isNull(), 0).otherwise(1).cast("long").alias("depth"))
-    known = None
+                          F.when(first, 0).otherwise(1).cast("long").alias("depth"), first.alias("found"))
     while True:
         above = saved(above, "above")
-        total = above.agg(F.sum("depth")).first()[0]
-        if total == known:
+        if above.filter("not found").isEmpty():
             break
-        known = total
-        upper = above.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("_root"), F.col("depth").alias("_more"))
-        above = above.join(upper, ["conv_id", "root_turn"]).select(
-            "conv_id", "turn", F.col("_root").alias("root_turn"), (F.col("depth") + F.col("_more")).alias("depth"))
+        upper = above.select("conv_id", F.col("turn").alias("root_turn"), F.col("root_turn").alias("_root"),
+                             F.col("depth").alias("_more"), F.col("found").alias("_found"))
+        moved = above.filter("not found").join(upper, ["conv_id", "root_turn"]).select(
+            "conv_id", "turn", F.col("_root").alias("root_turn"), (F.col("depth") + F.col("_more")).alias("depth"), F.col("_found").alias("found"))
+        above = above.filter("found").unionByName(moved)
     return linked.join(above, ["conv_id", "turn"]).select(
         "conv_id", "turn", "parent_turn", "root_turn", "depth", "quoted_levels", "text")
