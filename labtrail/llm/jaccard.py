@@ -8,10 +8,10 @@ unlike texts but costs more to read.  The join works in steps:
    similar texts share a tenth of their size.  Texts that share less drop out.
 2. The shared shingles of the others are put in order from rare to common.  Each text
    picks how many matches to demand, by the estimated cost of reading and verifying.
-3. Each text is compared with the most central text that it shares shingles with, its hub.
+3. Each text is compared with a central text that it shares shingles with, its hub, in turns.
    This links large groups of near copies without comparing all their pairs.
-4. Texts not yet linked with each other are paired by their prefixes and verified.  What two
-   texts have in common with the same hub bounds what they can share, and rules out most pairs.
+4. Texts of different groups are paired by their prefixes and verified.  Bit signatures of
+   the sets bound what two texts can share, and rule out most pairs beforehand.
 
 Equal sets are one node throughout, known by a 64-bit hash.
 """
@@ -33,6 +33,9 @@ WORDS = 5
 PERCENT = 75
 DEMANDS = (1, 2, 4, 8, 16)
 VERIFY_COST = 50
+LEAST_GAIN = 0.01
+SIGN_WORDS = 16
+HUBS = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -114,22 +117,43 @@ def _adapt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["shingle", "node", "size", "demand", "common", "place"])
 
 
+def _sign(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each value that the low bits of the shingles take."""
+    bits = np.zeros(SIGN_WORDS * 64, np.uint8)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"))]
-        yield pa.record_batch([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+        sets = list(shingle_sets(batch.column("text")))
+        longs = pa.list_(pa.int64())
+        yield pa.record_batch(
+            [batch.column("node"), pa.array([s.view(np.int64) for s in sets], longs), pa.array([_sign(s) for s in sets], longs)],
+            names=["node", "shingles", "sign"])
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the number of shingles they share and whether that is enough."""
+    """Those of ``pairs`` (a, b) whose sets are similar."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"_{name}"))
-    either = F.size("_a") + F.size("_b") - F.col("shared")
+    shared = F.size(F.array_intersect("_a", "_b"))
     return (
-        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", F.size(F.array_intersect("_a", "_b")))
-        .select("a", "b", "shared", (F.col("shared") * 100 >= PERCENT * either).alias("similar"))
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .filter(shared * 100 >= PERCENT * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
     )
 
 
+def _may_share() -> Column:
+    """The most that two sets can share: a shingle for each common bit, and those that set no bit of their own."""
+    common = sum(F.bit_count(F.col(f"sign._{i}").bitwiseAND(F.col(f"_sign._{i}"))) for i in range(SIGN_WORDS))
+    return F.least("spare", "_spare") + common
+
+
+def _overlap() -> Column:
+    """How many shingles sets of these sizes must share to be similar."""
+    return F.floor(((F.col("size") + F.col("_size")) * PERCENT + 99 + PERCENT) / (100 + PERCENT))
+
+
 def _prefix_share(size: str) -> Column:
     """What the hash-ordered prefix of a set adds to its size less the overlap it was made for."""
     return F.greatest(F.lit(1), F.floor(F.col(size) / 10)) - F.ceil(F.col(size) * PERCENT / 100)
@@ -137,14 +161,12 @@ def _prefix_share(size: str) -> Column:
 
 def _may_match() -> Column:
     """Whether a shared prefix shingle can belong to a similar pair; columns of the second text begin with _."""
-    overlap = F.floor(((F.col("size") + F.col("_size")) * PERCENT + 99 + PERCENT) / (100 + PERCENT))
-    shared = overlap + F.least(_prefix_share("size"), _prefix_share("_size"))
-    early = F.least("demand", "_demand") - shared
-    by_hub = F.least("inside", "_inside") + F.least(F.col("size") - F.col("inside"), F.col("_size") - F.col("_inside"))
+    early = F.least("demand", "_demand") - _overlap() - F.least(_prefix_share("size"), _prefix_share("_size"))
     return (
-        (F.col("node") < F.col("_node")) & (F.col("root") != F.col("_root")) & _fits("size", "_size")
+        ((F.col("_root") == F.col("main")) | (F.col("node") < F.col("_node")))
+        & (F.col("root") != F.col("_root")) & _fits("size", "_size")
         & (F.col("place") < F.col("common") + early) & (F.col("_place") < F.col("_common") + early)
-        & ((F.col("hub") != F.col("_hub")) | (by_hub >= overlap))
+        & (_may_share() >= _overlap())
     )
 
 
@@ -153,6 +175,28 @@ def _fits(one: str, other: str) -> Column:
     return (F.col(one) * 100 >= F.col(other) * PERCENT) & (F.col(other) * 100 >= F.col(one) * PERCENT)
 
 
+def _with_root(prefixes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add the group that each text belongs to so far; alone, a text is its own."""
+    if groups is None:
+        return prefixes.withColumn("root", F.col("node"))
+    return prefixes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _hub_pairs(rows: DataFrame, order: Column, signs: DataFrame) -> DataFrame:
+    """Pair each text with one of another group: of the first texts by ``order`` that hold its shingles, and
+    that it may be similar to, that with most of them."""
+    hubs = rows.groupBy("shingle").agg(F.min_by(F.struct("node", "size", "root"), order).alias("hub"))
+    met = (
+        rows.join(hubs, "shingle").filter((F.col("root") != F.col("hub.root")) & _fits("size", "hub.size"))
+        .groupBy("node", "size", F.col("hub.node").alias("_node"), F.col("hub.size").alias("_size")).count()
+    )
+    return (
+        met.join(signs, "node").join(signs.select(*(F.col(c).alias(f"_{c}") for c in signs.columns)), "_node")
+        .filter(_may_share() >= _overlap())
+        .groupBy(F.col("node").alias("a")).agg(F.max_by("_node", F.struct("count", "_node")).alias("b"))
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group ``docs`` (doc_id, text) whose shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -176,39 +220,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keepers = named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("_id"))
     sets = saved(
         docs.select("doc_id", "text").join(keepers, F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text")
-        .mapInArrow(_whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-
-    # step 3: the text that has most of its shingles in common with others is nearest to a group's origin
-    central = F.struct(-F.col("common") / (F.col("size") + _prefix_share("size")), -F.col("size"), F.col("node").alias("hub"), F.col("size").alias("hub_size"))
-    hubs = prefixes.groupBy("shingle").agg(F.min(central).alias("_hub")).select("shingle", "_hub.hub", "_hub.hub_size")
-    to_hubs = (
-        prefixes.join(hubs, "shingle").filter((F.col("node") != F.col("hub")) & _fits("size", "hub_size"))
-        .groupBy("node", "hub").count()
-        .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+        .mapInArrow(_whole_sets, "node long, shingles array<long>, sign array<long>").dropDuplicates(["node"]), "sets")
+
+    # step 3: first the text that has most of its shingles in common with others, which is nearest to a group's origin,
+    # then any of some HUBS texts of each group, others in each turn, while that links many
+    parts = F.struct(*(F.get("sign", F.lit(i)).alias(f"_{i}") for i in range(SIGN_WORDS)))
+    bits = F.aggregate("sign", F.lit(0), lambda total, word: total + F.bit_count(word))
+    signs = saved(sets.select("node", parts.alias("sign"), (F.size("shingles") - bits).alias("spare")), "signs")
+    central = F.struct(-F.col("common") / (F.col("size") + _prefix_share("size")), -F.col("size"), "node")
+    order, linked, groups, turn, joined, gain = central, None, None, 0, 0, 1
+    while gain > joined * LEAST_GAIN:
+        found = _compare(_hub_pairs(_with_root(prefixes, groups), order, signs), sets)
+        linked = saved(found if linked is None else linked.unionByName(found), "linked")
+        groups = saved(components(linked), "groups")
+        merged = groups.agg(F.count("*") - F.countDistinct("root")).first()[0]
+        gain, joined, turn = merged - joined, merged, turn + 1
+        order = F.struct(F.xxhash64("node", F.lit(turn), F.pmod("shingle", F.lit(HUBS))), "node")
+
+    # step 4: everything else, except pairs within a group
+    open_rows = saved(_with_root(prefixes, groups), "open")
+    main = (
+        open_rows.groupBy("shingle", "root").count()
+        .groupBy("shingle").agg(F.count("*").alias("_roots"), F.max_by("root", F.struct("count", "root")).alias("main"))
+        .filter("_roots > 1").select("shingle", "main")
     )
-    compared = saved(_compare(to_hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), "compared")
-    linked = compared.filter("similar").select("a", "b")
-    groups = saved(components(linked), "groups")
-
-    # step 4: everything else, except pairs within a group; a hub is its own hub
-    is_hub = compared.select(F.col("b").alias("node")).distinct().withColumn("_is_hub", F.lit(True))
-    open_rows = saved(
-        prefixes.join(groups, "node", "left").join(is_hub, "node", "left")
-        .join(compared.select(F.col("a").alias("node"), F.col("b").alias("_hub"), "shared"), "node", "left")
-        .withColumns({
-            "root": F.coalesce("root", "node"),
-            "hub": F.when(F.col("_is_hub") | F.col("_hub").isNull(), F.col("node")).otherwise(F.col("_hub")),
-            "inside": F.when(F.col("_is_hub") | F.col("_hub").isNull(), F.col("size")).otherwise(F.col("shared"))})
-        .drop("_is_hub", "_hub", "shared"), "open")
-    mixed = open_rows.groupBy("shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high").select("shingle")
-    rest = open_rows.join(mixed, "shingle")
-    other = rest.select("shingle", *(F.col(c).alias(f"_{c}") for c in rest.columns if c != "shingle"))
+    rest = saved(open_rows.join(main, "shingle").join(signs, "node"), "rest")
+    other = rest.drop("main").select("shingle", *(F.col(c).alias(f"_{c}") for c in rest.columns if c not in ("shingle", "main")))
     met = (
-        rest.join(other, "shingle").filter(_may_match())
-        .groupBy(F.col("node").alias("a"), F.col("_node").alias("b")).agg(F.count("*").alias("_met"), F.first(F.least("demand", "_demand")).alias("_least"))
+        rest.filter("root != main").join(other, "shingle").filter(_may_match())
+        .groupBy(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b"))
+        .agg(F.count("*").alias("_met"), F.first(F.least("demand", "_demand")).alias("_least"))
         .filter("_met >= _least").select("a", "b")
     )
-    links = linked.unionByName(_compare(met, sets).filter("similar").select("a", "b"))
+    links = linked.unionByName(_compare(met, sets))
     roots = components(links)
     grouped = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
