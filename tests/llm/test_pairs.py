@@ -61,6 +61,20 @@ def test_passages_survive_replaced_words_and_clean_texts_stay(spark):
         (0, 0, 50, 80, 30), (1, 1, 50, 80, 28), (4, 2, 0, 30, 30)]
 
 
+def test_passages_quoted_in_part_or_with_words_put_in_or_left_out(spark):
+    draw = random.Random(8)
+    long, middle, short = invented(draw, 100), invented(draw, 12), invented(draw, 8)
+    items = [(0, " ".join(long)), (1, " ".join(middle)), (2, " ".join(short)), (3, "Just three words")]
+    around = lambda words: " ".join([*invented(draw, 50), *words, *invented(draw, 20)])
+    docs = [
+        (0, around(long[20:80]), ""), (1, around([*long[:50], "more", *long[50:]]), ""), (2, around(long[:50] + long[51:]), ""),
+        (3, around([*middle[:6], "more", *middle[6:]]), ""), (4, around([*short[:4], "more", *short[4:]]), ""), (5, around(short[:4] + short[5:]), ""),
+        (6, " just THREE\nwords", ""), (7, "just three words more", ""), (8, around(long[:10]), ""), (9, around(long[:8] + invented(draw, 30) + long[50:58]), "")]
+    found = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.end_word, r.equal_words) for r in found) == [
+        (0, 0, 50, 110, 60), (1, 0, 50, 151, 100), (2, 0, 50, 149, 99), (3, 1, 50, 63, 12), (4, 2, 50, 59, 8), (5, 2, 50, 57, 7), (6, 3, 0, 3, 3)]
+
+
 def test_top_k_equals_brute_force(spark):
     draw = random.Random(7)
     rows = [(i, [draw.gauss(0, 1) for _ in range(12)]) for i in range(400)]
