@@ -124,6 +124,19 @@ def _sign(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def _node_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of node and text; of texts with equal sets, a task sends one."""
+    sent = set()
+    for batch in batches:
+        rows, nodes = [], []
+        for row, shingles in enumerate(shingle_sets(batch.column("text"))):
+            if len(shingles) and (node := _name(shingles)) not in sent:
+                sent.add(node)
+                rows.append(row)
+                nodes.append(node)
+        yield pa.record_batch([pa.array(nodes, pa.int64()), batch.column("text").take(pa.array(rows, pa.int64()))], names=["node", "text"])
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
@@ -217,10 +230,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     prefixes = saved(shared.mapInArrow(_adapt, "shingle long, node long, size int, demand int, common int, place int"), "prefixes")
     nodes = prefixes.select("node").distinct()
-    keepers = named.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("_id"))
     sets = saved(
-        docs.select("doc_id", "text").join(keepers, F.col("doc_id").eqNullSafe(F.col("_id"))).select("node", "text")
-        .mapInArrow(_whole_sets, "node long, shingles array<long>, sign array<long>").dropDuplicates(["node"]), "sets")
+        docs.select("text").mapInArrow(_node_texts, "node long, text string")
+        .join(nodes, "node", "left_semi").dropDuplicates(["node"])
+        .mapInArrow(_whole_sets, "node long, shingles array<long>, sign array<long>"), "sets")
 
     # step 3: first the text that has most of its shingles in common with others, which is nearest to a group's origin,
     # then any of some HUBS texts of each group, others in each turn, while that links many

@@ -45,6 +45,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == smallest_linked(rows)
 
 
+def test_near_duplicates_with_missing_and_shared_ids(spark):
+    draw = random.Random(9)
+    rows = []
+    for k in range(8):
+        origin = invented(draw, 40 + k)
+        # the second text has no id, the third has one that stands on other texts too
+        rows += [(k, " ".join(origin), ""), (None, " ".join([*origin, "end"]), ""), (100, " ".join(["begin", *origin]), "")]
+    found = near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.component_id, r.n_shingles, r.doc_id or -1) for r in found) == sorted(
+        (k, 36 + k + more, i or -1) for k in range(8) for more, i in ((0, k), (1, None), (1, 100)))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
