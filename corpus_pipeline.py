@@ -8,7 +8,7 @@ costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtrail.llm.decontamination import contaminated
@@ -28,14 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the smallest doc_id of every group of near copies."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.filter("component_id != doc_id"))
+    """Keep one row of every group of near copies: that with the smallest doc_id, or of rows without one any."""
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key().alias("key"))
+    groups = saved(near_duplicates(docs.select(named.alias("doc_id"), "text")), "groups")
+    return _one_of_each(_without(docs, groups.filter("component_id != doc_id").select("doc_id.key")), groups.select("doc_id.key"))
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a benchmark text."""
-    return _without(docs, contaminated(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
+    found = contaminated(docs.select(row_key().alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _without(docs, found.select(F.col("doc_id").alias("key")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -56,9 +58,21 @@ def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.drop("shard").join(packed.select("_key", "shard").distinct(), row_key() == F.col("_key")).drop("_key")
 
 
+def _is(keys: DataFrame) -> Column:
+    return row_key() == keys["key"]
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id is not in ``dropped``; written first, so that a short list is sent to the texts."""
-    return docs.join(saved(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` whose row_key is not a ``key`` of ``dropped``; written first, so that a short list is sent to the texts."""
+    dropped = saved(dropped.distinct(), "dropped")
+    return docs.join(dropped, _is(dropped), "left_anti")
+
+
+def _one_of_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each row_key; ``keys`` has the ``key`` of every row, and tells which repeat."""
+    repeated = saved(keys.groupBy("key").count().filter("count > 1").select("key"), "repeated")
+    again = docs.join(repeated, _is(repeated), "left_semi").withColumn("_key", row_key()).dropDuplicates(["_key"]).drop("_key")
+    return docs.join(repeated, _is(repeated), "left_anti").unionByName(again)
 
 
 STAGES = [
