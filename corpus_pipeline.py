@@ -42,9 +42,10 @@ def keep_clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
-    copies = saved(mix_sources(docs).select(F.col("row_key").alias("_key"), F.col("copies").alias("_copies")).distinct(), "copies")
+    copies = saved(mix_sources(docs).select(F.col("row_key").alias("_key"), F.col("copies").alias("_copies")), "copies")
+    # each repeat of a row has copies of its own, and all take the text from one row
     return (
-        docs.join(copies.filter("_copies > 0"), row_key() == F.col("_key"))
+        _one_of_each(docs, copies.select(F.col("_key").alias("key"))).join(copies.filter("_copies > 0"), row_key() == F.col("_key"))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
     )
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labtrail.llm.numbering import numbered
 from labtrail.llm.storage import saved
 
 FAN_IN = 64
@@ -80,7 +81,7 @@ def _reduce(open_rows: DataFrame, seed: int) -> DataFrame:
     # the longest first: what stays open to the end is then mostly a short document
     member = F.struct("size", "key", "part")
     groups = open_rows.groupBy("source", "branch").agg(F.sort_array(F.collect_list(member), asc=False).alias("_all"))
-    settled = "array<struct<key:struct<a:bigint,b:bigint>,taken:int>>"
+    settled = "array<struct<key:struct<a:bigint,b:bigint,n:bigint>,taken:int>>"
 
     def meet(state: Column, item: Column) -> Column:
         done = _settle(F.struct(state["open"].alias("a"), item.alias("b")), seed)
@@ -99,10 +100,14 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     (copies times size), and ``row_key``.  A document is
     taken at most MAX_REPEATS times; the words taken of a source differ from its
     target by half a document at most.  Documents without words cost nothing and
-    are taken once.  Null sources form one source.  Rows that repeat in full are
-    rounded one by one but share their copies evenly.  An empty table gives an empty one.
+    are taken once.  Null sources form one source.  Rows that repeat in full have
+    the same ``row_key`` but are rounded one by one.  An empty table gives an empty one.
     """
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key().alias("row_key")), "sizes")
+    rows = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key().alias("row_key"),
+                             F.monotonically_increasing_id().alias("_row")), "rows")
+    # the repeats of a row are told apart by number
+    key = F.struct("row_key.a", "row_key.b", F.col("_repeat").alias("n"))
+    sized = saved(numbered(rows, "row_key", ["_row"], "_repeat").withColumn("key", key).drop("_row", "_repeat"), "sizes")
     targets = saved(source_targets(sized.select("source", "size")), "targets").withColumnRenamed("source", "_source")
     wanted = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -114,7 +119,7 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
     level = saved(
         wanted.filter((F.col("_times") > F.col("_whole")) & (F.col("size") > 0))
         .join(counts, F.col("source").eqNullSafe(F.col("_source")))
-        .select("source", F.pmod(F.xxhash64("row_key", F.lit(seed)), branches).alias("branch"), F.col("row_key").alias("key"),
+        .select("source", F.pmod(F.xxhash64("key", F.lit(seed)), branches).alias("branch"), "key",
                 F.col("size").cast("double").alias("size"), ((F.col("_times") - F.col("_whole")) * F.col("size")).alias("part")), "open")
     rounded = None
     while True:
@@ -129,10 +134,9 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
             rounded = rounded.unionByName(last)
             break
         level = left
-    extra = rounded.groupBy(F.col("key").alias("row_key")).agg(F.avg("taken").alias("_extra"))
-    copies = F.col("_whole") + F.coalesce(F.round("_extra"), F.lit(0)).cast("int")
+    copies = F.col("_whole") + F.coalesce("taken", F.lit(0))
     return (
-        wanted.join(extra, "row_key", "left")
+        wanted.join(rounded, "key", "left")
         .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
                 (copies * F.col("size")).cast("long").alias("taken"), "row_key")
     )

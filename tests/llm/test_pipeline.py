@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from corpus_pipeline import keep_clean, keep_one_copy
+from corpus_pipeline import keep_clean, keep_one_copy, mix
 
 
 def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_folder):
@@ -19,3 +19,9 @@ def test_stages_tell_rows_apart_without_unique_ids(spark, tmp_folder):
     spark.createDataFrame([(0, leaked)], "item_id long, text string").write.parquet(f"{tmp_folder}/benchmark.parquet")
     clean = Counter((r.doc_id, r.text) for r in keep_clean(spark, docs, tmp_folder).collect())
     assert clean == Counter(rows[:7])
+
+
+def test_mix_gives_each_repeat_its_own_copies(spark, tmp_folder):
+    rows = [(7, "six words that stand here often", "a")] * 300 + [(i, "word " * 6, "b") for i in range(300)]
+    found = Counter(r.source for r in mix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), tmp_folder).collect())
+    assert found == {"a": 200, "b": 400}

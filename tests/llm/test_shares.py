@@ -59,6 +59,15 @@ def test_mix_meets_targets(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_rounds_repeated_rows_one_by_one(spark):
+    rows = [(7, "six words that stand here often", "a")] * 500 + [(i, "word " * 6, source) for source in "ab" for i in range(500)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).cache()
+    assert mixed.count() == 1500
+    for r in mixed.groupBy("source").agg(F.max("target").alias("target"), F.sum("taken").alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 3.001
+    assert mixed.filter("source = 'a' and doc_id = 7").select("copies").distinct().count() == 2
+
+
 def test_numbers_have_no_gaps(spark):
     rows = spark.range(5000).select("id", (F.col("id") % 3).alias("group"))
     found = numbered(rows, "group", ["id"], "n").groupBy("group").agg(F.min("n"), F.max("n"), F.countDistinct("n"), F.count("*")).collect()
