@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtrail.llm import archives, decontamination, jaccard, mixing, nearest, pii, quality, sharding, toxicity
+from labtrail.llm import archives, centroids, decontamination, jaccard, mixing, nearest, notices, pii, quality, sharding, toxicity
+from labtrail.llm import vector_codes as codes
 from labtrail.llm.numbering import numbered
 from labtrail.llm.storage import saved
 
@@ -81,3 +82,18 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard.near_duplicates(_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return notices.find_notices(_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors clustered around eight centroids."""
+    return centroids.clustered_vectors(_table(spark, root, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors as codes of four bytes, with the error of each."""
+    return codes.compressed_vectors(_table(spark, root, "embeddings"))
