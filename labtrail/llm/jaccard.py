@@ -10,8 +10,11 @@ unlike texts but costs more to read.  The join works in steps:
    picks how many matches to demand, by the estimated cost of reading and verifying.
 3. Each text is compared with a central text that it shares shingles with, its hub, in turns.
    This links large groups of near copies without comparing all their pairs.
-4. Texts of different groups are paired by their prefixes and verified.  Bit signatures of
-   the sets bound what two texts can share, and rule out most pairs beforehand.
+4. Texts of different groups that have the same first hub are compared by what sets them apart from it.
+   These differences are short, and two of them tell exactly how similar the texts are.
+5. The other texts of different groups are paired by their prefixes and verified.
+
+Bit signatures of the sets bound what two texts can share, and rule out most pairs beforehand.
 
 Equal sets are one node throughout, known by a 64-bit hash.
 """
@@ -36,6 +39,8 @@ VERIFY_COST = 50
 LEAST_GAIN = 0.01
 SIGN_WORDS = 16
 HUBS = 16
+#: Sets of a and b shingles are similar if WEIGHT times the shingles that only one has are at most a + b.
+WEIGHT = (100 + PERCENT) // (100 - PERCENT)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -137,6 +142,13 @@ def _node_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(nodes, pa.int64()), batch.column("text").take(pa.array(rows, pa.int64()))], names=["node", "text"])
 
 
+def _sign_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``sign`` to rows of node and shingles."""
+    for batch in batches:
+        signs = [_sign(shingles.values.to_numpy().view(np.uint64)) for shingles in batch.column("shingles")]
+        yield batch.append_column("sign", pa.array(signs, pa.list_(pa.int64())))
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
@@ -146,16 +158,69 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["node", "shingles", "sign"])
 
 
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"_{name}"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"_{name}"))
     shared = F.size(F.array_intersect("_a", "_b"))
     return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
+        pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
         .filter(shared * 100 >= PERCENT * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
     )
 
 
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """node, its hub, the shingles that only one of the two has, and ``excess``: WEIGHT times their count less the node's size.
+
+    Two sets are similar if WEIGHT times the shingles that only one has are no more than both sizes together.
+    """
+    apart = F.concat(F.array_except("_a", "_b"), F.array_except("_b", "_a"))
+    return (
+        pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
+        .select(F.col("a").alias("node"), F.col("b").alias("hub"), apart.alias("shingles"), F.size("_a").alias("size"), F.size("_b").alias("hub_size"))
+        .withColumn("excess", F.size("shingles") * WEIGHT - F.col("size"))
+    )
+
+
+def _family_links(apart: DataFrame, groups: DataFrame) -> DataFrame:
+    """The similar pairs (a, b) of texts that have the same hub and belong to different groups.
+
+    What only one of two texts has is what only one of their differences has, so
+    the shingles that the differences share decide.  Pairs that are similar without
+    sharing any are both similar to their hub, and in its group already.
+    """
+    rows = _with_root(apart.select("node", "hub", "shingles", "excess"), groups)
+    main = (
+        rows.groupBy("hub", "root").count()
+        .groupBy("hub").agg(F.count("*").alias("_roots"), F.max_by("root", F.struct("count", "root")).alias("main"))
+        .filter("_roots > 1").select("hub", "main")
+    )
+    kinds = "hub long, node long, shingles array<long>, excess long, root long, main long, sign array<long>"
+    signed = rows.join(main, "hub").select("hub", "node", "shingles", F.col("excess").cast("long"), "root", "main").mapInArrow(_sign_sets, kinds)
+    each = saved(signed.select("hub", "node", "excess", "root", "main", *_signature(), F.explode("shingles").alias("shingle")), "apart")
+    other = each.drop("main").select("hub", "shingle", *(F.col(c).alias(f"_{c}") for c in each.columns if c not in ("hub", "shingle", "main")))
+    needed = F.col("excess") + F.col("_excess")
+    return (
+        each.filter("root != main").join(other, ["hub", "shingle"])
+        .filter(_once() & (_may_share() * 2 * WEIGHT >= needed))
+        .groupBy(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b"))
+        .agg(F.count("*").alias("_shared"), F.first(needed).alias("_needed")).filter(F.col("_shared") * 2 * WEIGHT >= F.col("_needed")).select("a", "b")
+    )
+
+
+def _signature() -> tuple[Column, Column]:
+    """``sign`` as a struct, and ``spare``: how many shingles set no bit of their own."""
+    bits = F.aggregate("sign", F.lit(0), lambda total, word: total + F.bit_count(word))
+    return F.struct(*(F.get("sign", F.lit(i)).alias(f"_{i}") for i in range(SIGN_WORDS))).alias("sign"), (F.size("shingles") - bits).alias("spare")
+
+
+def _once() -> Column:
+    """Whether two texts belong to different groups; the pair is met once for each shingle."""
+    return ((F.col("_root") == F.col("main")) | (F.col("node") < F.col("_node"))) & (F.col("root") != F.col("_root"))
+
+
 def _may_share() -> Column:
     """The most that two sets can share: a shingle for each common bit, and those that set no bit of their own."""
     common = sum(F.bit_count(F.col(f"sign._{i}").bitwiseAND(F.col(f"_sign._{i}"))) for i in range(SIGN_WORDS))
@@ -176,8 +241,7 @@ def _may_match() -> Column:
     """Whether a shared prefix shingle can belong to a similar pair; columns of the second text begin with _."""
     early = F.least("demand", "_demand") - _overlap() - F.least(_prefix_share("size"), _prefix_share("_size"))
     return (
-        ((F.col("_root") == F.col("main")) | (F.col("node") < F.col("_node")))
-        & (F.col("root") != F.col("_root")) & _fits("size", "_size")
+        _once() & (F.col("hub") != F.col("_hub")) & _fits("size", "_size")
         & (F.col("place") < F.col("common") + early) & (F.col("_place") < F.col("_common") + early)
         & (_may_share() >= _overlap())
     )
@@ -237,25 +301,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # step 3: first the text that has most of its shingles in common with others, which is nearest to a group's origin,
     # then any of some HUBS texts of each group, others in each turn, while that links many
-    parts = F.struct(*(F.get("sign", F.lit(i)).alias(f"_{i}") for i in range(SIGN_WORDS)))
-    bits = F.aggregate("sign", F.lit(0), lambda total, word: total + F.bit_count(word))
-    signs = saved(sets.select("node", parts.alias("sign"), (F.size("shingles") - bits).alias("spare")), "signs")
+    signs = saved(sets.select("node", *_signature()), "signs")
     central = F.struct(-F.col("common") / (F.col("size") + _prefix_share("size")), -F.col("size"), "node")
-    order, linked, groups, turn, joined, gain = central, None, None, 0, 0, 1
+    apart = saved(_differences(_hub_pairs(_with_root(prefixes, None), central, signs), sets), "differences")
+    linked = apart.filter(F.size("shingles") * WEIGHT <= F.col("size") + F.col("hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    turn, joined, gain = 0, 0, 1
     while gain > joined * LEAST_GAIN:
-        found = _compare(_hub_pairs(_with_root(prefixes, groups), order, signs), sets)
-        linked = saved(found if linked is None else linked.unionByName(found), "linked")
+        if turn:
+            order = F.struct(F.xxhash64("node", F.lit(turn), F.pmod("shingle", F.lit(HUBS))), "node")
+            linked = saved(linked.unionByName(_compare(_hub_pairs(_with_root(prefixes, groups), order, signs), sets)), "linked")
         groups = saved(components(linked), "groups")
         merged = groups.agg(F.count("*") - F.countDistinct("root")).first()[0]
         gain, joined, turn = merged - joined, merged, turn + 1
-        order = F.struct(F.xxhash64("node", F.lit(turn), F.pmod("shingle", F.lit(HUBS))), "node")
 
-    # step 4: everything else, except pairs within a group
-    open_rows = saved(_with_root(prefixes, groups), "open")
+    # step 4: a hub that has little in common with a text is no help, so such a text is left to step 5
+    apart = apart.filter(F.size("shingles") <= F.col("size"))
+    linked = linked.unionByName(_family_links(apart, groups))
+
+    # step 5: everything else, except pairs within a group or of one hub
+    open_rows = saved(
+        _with_root(prefixes, groups).join(apart.select("node", "hub"), "node", "left").withColumn("hub", F.coalesce("hub", "node")), "open")
     main = (
-        open_rows.groupBy("shingle", "root").count()
-        .groupBy("shingle").agg(F.count("*").alias("_roots"), F.max_by("root", F.struct("count", "root")).alias("main"))
-        .filter("_roots > 1").select("shingle", "main")
+        open_rows.groupBy("shingle", "root").agg(F.count("*").alias("count"), F.min("hub").alias("_low"), F.max("hub").alias("_high"))
+        .groupBy("shingle").agg(
+            F.count("*").alias("_roots"), F.max_by("root", F.struct("count", "root")).alias("main"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+        .filter("_roots > 1 AND _low != _high").select("shingle", "main")
     )
     rest = saved(open_rows.join(main, "shingle").join(signs, "node"), "rest")
     other = rest.drop("main").select("shingle", *(F.col(c).alias(f"_{c}") for c in rest.columns if c not in ("shingle", "main")))
