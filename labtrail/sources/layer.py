@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labtrail.sources.csv import read_csv_files
 from labtrail.sources.files import list_files
 
 
@@ -85,8 +86,8 @@ def read_parquet_files(spark: SparkSession, files: list[str]) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a layer folder: all Parquet files if any, else all CSV files (headed, as text)."""
+    """Read a layer folder: all Parquet files if any, else all CSV files (headed, as text, aligned by name)."""
     kind, files = layer_files(spark, folder)
     if kind == "parquet":
         return read_parquet_files(spark, files)
-    return spark.read.option("header", "true").option("escape", '"').csv(files)
+    return read_csv_files(spark, files, rename=str.strip).drop("file_path", "line_no")

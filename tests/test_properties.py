@@ -28,7 +28,10 @@ def test_same_result_at_any_partition_count(spark, raw, builder):
     def build():
         return builder(lab.silver_lab_results(raw.repartition(3)))
 
-    assert collect_at(spark, 1, build) == collect_at(spark, 7, build)
+    # means of doubles may differ in the last digits with the order of the sum
+    for one, other in zip(collect_at(spark, 1, build), collect_at(spark, 7, build), strict=True):
+        assert [x for x in one if not isinstance(x, float)] == [x for x in other if not isinstance(x, float)]
+        assert [x for x in one if isinstance(x, float)] == pytest.approx([x for x in other if isinstance(x, float)], rel=1e-12, nan_ok=True)
 
 
 def plan_of(df):

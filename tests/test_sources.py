@@ -4,7 +4,7 @@ import os
 import pytest
 
 from labtrail.sources import landing
-from labtrail.sources.csv import NoCsvFilesError, read_csv_folder
+from labtrail.sources.csv import NoCsvFilesError, read_csv_folder, read_csv_text, write_csv
 from labtrail.sources.layer import LayerFormatError, read_layer
 
 LISTING = ("listing_id bigint, run_no int, feed string, file_name string, size_bytes bigint, "
@@ -108,8 +108,31 @@ def test_csv_export_text(spark, tmp_folder):
 
 
 def test_wide_files_keep_every_column(spark, tmp_folder):
-    names = [f"n{i}" for i in range(300)]
+    names = [f"n{i}" for i in range(2000)]
     with open(os.path.join(tmp_folder, "wide.csv"), "w") as out:
-        out.write(",".join(names) + "\n" + ",".join(map(str, range(300))) + "\n")
+        out.write(",".join(names) + "\n" + ",".join(map(str, range(2000))) + "\n")
     rows, _ = read_csv_folder(spark, tmp_folder)
-    assert [rows.first()[n] for n in names] == [str(i) for i in range(300)]
+    assert list(rows.drop("source_file", "line_no").first()) == [str(i) for i in range(2000)]
+
+
+def test_swapped_headers_and_line_breaks(spark, tmp_folder):
+    # Made-up files whose columns are in another order, with line breaks inside quoted cells.
+    with open(os.path.join(tmp_folder, "a.csv"), "w", newline="") as out:
+        out.write('id,"a, b",note\n1,x,"two\nlines"\n2,y,"with ""quotes""\r\nand returns"\n')
+    with open(os.path.join(tmp_folder, "b.csv"), "w", newline="") as out:
+        out.write('note,id\n" spaced ",3\n,4\n')
+    rows, _ = read_csv_folder(spark, tmp_folder, columns=["id", "a,_b", "note"])
+    expected = [("a.csv", 2, "1", "x", "two\nlines"), ("a.csv", 3, "2", "y", 'with "quotes"\r\nand returns'),
+                ("b.csv", 2, "3", None, " spaced "), ("b.csv", 3, "4", None, None)]
+    assert sorted(map(tuple, rows.collect())) == expected
+    layer = read_layer(spark, tmp_folder)
+    assert sorted((r["id"], r["note"]) for r in layer.collect()) == [(e[2], e[4]) for e in expected]
+
+
+def test_csv_round_trip(spark, tmp_folder):
+    # Made-up values that a CSV file could lose: line breaks, microseconds, mixed-case names.
+    rows = spark.createDataFrame(
+        [(1, "a\nb", dt.datetime(2024, 1, 1, 8, 0, 0, 123456)), (2, ' "x", ', None)], "Id int, Some_Text string, at timestamp")
+    write_csv(rows, os.path.join(tmp_folder, "out"))
+    back = read_csv_text(spark, os.path.join(tmp_folder, "out"), rows.columns)
+    assert sorted(map(tuple, back.collect())) == [("1", "a\nb", "2024-01-01 08:00:00.123456"), ("2", ' "x", ', None)]
