@@ -80,7 +80,7 @@ class Lakehouse:
         entries = self.recorded()
         blocked = False
         for order, step in enumerate(STEPS, start=1):
-            if order in entries:
+            if order in entries and entries[order][2] == "done":
                 status = entries[order][2]
             elif blocked:
                 entries[order] = self.record(order, "blocked", None, None)
@@ -149,7 +149,9 @@ class Lakehouse:
 
     def _count_check(self, order: int, entries: dict[int, tuple]) -> tuple:
         expected = entries[STEPS.index("fact_lab_turnaround") + 1][3]
-        loaded = self.warehouse().count("fact_lab_turnaround")
+        stored = self.warehouse()
+        stored.create()  # a new process doesn't know the tables yet
+        loaded = stored.count("fact_lab_turnaround")
         if expected != loaded:
             return self.record(order, "failed", None, None)
         return self.record(order, "done", loaded, None)
