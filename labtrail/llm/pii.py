@@ -1,7 +1,8 @@
 """Find personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds the anchors: at-signs, digit patterns,
-URL schemes and words that announce an identifier.  From each anchor a small
+URL schemes, words that announce an identifier and the marks that secret keys
+begin with.  Letter case doesn't matter for them.  From each anchor a small
 parser walks outwards to the exact bounds of the address or number and checks it.
 Offsets are code points, the end exclusive.
 """
@@ -22,11 +23,14 @@ DIGITS = frozenset(string.digits)
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 LABEL = frozenset(string.ascii_letters + string.digits + "-")
 PHONE = frozenset(string.digits + " ().-")
-ACCOUNT = frozenset(string.ascii_letters + string.digits + "-")
+ACCOUNT = frozenset(string.ascii_letters + string.digits + "-_")
+GROUP = frozenset(string.ascii_uppercase + string.digits)
 URL_END = frozenset(string.whitespace + "<>\"'`")
 SCHEMES = ("http://", "https://", "ftp://")
-# words that announce an account or identity number
-CUES = ("account", "acct", "iban", "ssn", "passport", "customer id", "user id", "api_key", "token")
+# words that announce an account number, an identity number or a secret
+CUES = ("account", "acct", "iban", "ssn", "passport", "customer id", "user id", "api_key", "api key", "token", "password", "secret")
+# how keys of widespread services begin
+KEY_MARKS = ("AKIA", "ghp_", "sk_live_", "sk_test_")
 
 Span = tuple[str, int, int]
 
@@ -44,8 +48,9 @@ def anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         found.add_word(scheme, ("url", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, ("account", len(form)))
+        found.add_word(cue, ("account", len(cue)))
+    for mark in KEY_MARKS:
+        found.add_word(mark.lower(), ("key", len(mark)))
     found.make_automaton()
     return found
 
@@ -123,22 +128,53 @@ def url(text: str, start: int) -> tuple[list[Span], int]:
     return [("url", start, stop)] if stop > first else [], end
 
 
-def account(text: str, cue: int) -> tuple[list[Span], int]:
-    """The identifier of 6 to 34 characters, with a digit, that follows a cue ending at ``cue``."""
-    start = cue
-    while start < min(len(text), cue + 12) and text[start] in " :=#.\t":
-        start += 1
+def _identifier(text: str, start: int, least: int) -> tuple[list[Span], int]:
+    """The identifier of ``least`` characters or more, with a digit, that begins at ``start``; groups of four may have spaces between."""
     end = _run(text, start, ACCOUNT)
-    good = start > cue and 6 <= end - start <= 34 and any(c in DIGITS for c in text[start:end])
-    return [("account", start, end)] if good else [], max(cue, end)
+    group = start
+    while end - group == 4 and text[end:end + 1] == " ":
+        more = _run(text, end + 1, GROUP)
+        if not DIGITS.intersection(text[end + 1:more]) or text[more:more + 1].isalnum():
+            break
+        group, end = end + 1, more
+    found = text[start:end].replace(" ", "")
+    return [("account", start, end)] if len(found) >= least and DIGITS.intersection(found) else [], end
+
+
+def account(text: str, start: int, cue: int) -> tuple[list[Span], int]:
+    """The identifier that follows the cue from ``start`` to ``cue``, with or without quotes."""
+    first = cue
+    while first < min(len(text), cue + 12) and text[first] in " :=#.\t\"'":
+        first += 1
+    if first == cue or text[start - 1:start].isalnum():
+        return [], cue
+    found, end = _identifier(text, first, 6)
+    return found, max(cue, end)
+
+
+def key(text: str, start: int, mark: int) -> tuple[list[Span], int]:
+    """The secret key that begins with the mark from ``start`` to ``mark``."""
+    if text[start:mark] not in KEY_MARKS or text[start - 1:start].isalnum():
+        return [], mark
+    found, end = _identifier(text, start, 16)
+    return found, max(mark, end)
+
+
+def _lowered(text: str) -> str:
+    """``text`` in lower case, with every character in its place."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
 def personal_data(text: str | None, automaton: ahocorasick.Automaton) -> list[Span]:
     """All spans, ordered by kind as in KINDS, then by start; matches of a kind never overlap."""
     spans: list[Span] = []
     free = dict.fromkeys(KINDS, 0)
-    for last, (kind, length) in automaton.iter(text or ""):
+    for last, (kind, length) in automaton.iter(_lowered(text or "")):
         start = last - length + 1
+        parse = {"ip": dotted, "card": card, "phone": phone, "url": url}.get(kind)
+        expand = {"account": account, "key": key}.get(kind)
+        kind = "account" if expand else kind
         if kind == "email":
             if start >= free[kind] and (found := email(text, start, free[kind])):
                 spans.append(found)
@@ -150,8 +186,7 @@ def personal_data(text: str | None, automaton: ahocorasick.Automaton) -> list[Sp
         if kind in ("ip", "card"):
             while start > free[kind] and text[start - 1] in DIGITS:
                 start -= 1
-        parse = {"ip": dotted, "card": card, "phone": phone, "url": url}.get(kind)
-        found, free[kind] = parse(text, start) if parse else account(text, last + 1)
+        found, free[kind] = parse(text, start) if parse else expand(text, start, last + 1)
         spans += found
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
