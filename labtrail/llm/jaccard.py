@@ -200,6 +200,9 @@ def _family_links(apart: DataFrame, groups: DataFrame) -> DataFrame:
     kinds = "hub long, node long, shingles array<long>, excess long, root long, main long, sign array<long>"
     signed = rows.join(main, "hub").select("hub", "node", "shingles", F.col("excess").cast("long"), "root", "main").mapInArrow(_sign_sets, kinds)
     each = saved(signed.select("hub", "node", "excess", "root", "main", *_signature(), F.explode("shingles").alias("shingle")), "apart")
+    # most differences are a text's own, and only the few that others share go on
+    common = each.groupBy("hub", "shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high")
+    each = each.join(saved(common.select("hub", "shingle"), "common"), ["hub", "shingle"], "left_semi")
     other = each.drop("main").select("hub", "shingle", *(F.col(c).alias(f"_{c}") for c in each.columns if c not in ("hub", "shingle", "main")))
     needed = F.col("excess") + F.col("_excess")
     return (
