@@ -10,7 +10,9 @@ unlike texts but costs more to read.  The join works in steps:
    picks how many matches to demand, by the estimated cost of reading and verifying.
 3. Each text is compared with a central text that it shares shingles with, its hub, in turns.
    This links large groups of near copies without comparing all their pairs.
-4. Texts of different groups that have the same first hub are compared by what sets them apart from it.
+4. Texts whose hubs belong to one group take the most frequent of these as their common hub, and so do texts
+   without a hub that share many shingles with it.  Those of different groups that have the same hub are compared
+   by what sets them apart from it.
    These differences are short, and two of them tell exactly how similar the texts are.
 5. The other texts of different groups are paired by their prefixes and verified.
 
@@ -39,6 +41,8 @@ VERIFY_COST = 50
 LEAST_GAIN = 0.01
 SIGN_WORDS = 16
 HUBS = 16
+SALTS = 32
+LEAST_FAMILY = 8
 #: Sets of a and b shingles are similar if WEIGHT times the shingles that only one has are at most a + b.
 WEIGHT = (100 + PERCENT) // (100 - PERCENT)
 
@@ -184,6 +188,38 @@ def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _similar_to_hub(apart: DataFrame) -> DataFrame:
+    return apart.filter(F.size("shingles") * WEIGHT <= F.col("size") + F.col("hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+
+
+def _share_hubs(apart: DataFrame, groups: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``apart`` with one common hub for all texts whose hubs are of one group, and the comparisons with it.
+
+    The common hub itself has no row.  A text that has little in common with it keeps its own hub.
+    """
+    used = apart.groupBy("hub").agg(F.count("*").alias("_texts"))
+    used = used.join(groups.select(F.col("node").alias("hub"), F.col("root").alias("family")), "hub", "left").withColumn("family", F.coalesce("family", "hub"))
+    common = used.groupBy("family").agg(F.max_by("hub", F.struct("_texts", "hub")).alias("common"), F.count("*").alias("_hubs")).filter("_hubs > 1")
+    other = saved(used.join(common, "family").filter("hub != common").select("hub", "common"), "hubs")
+    moved = apart.join(other, "hub").select(F.col("node").alias("a"), F.col("common").alias("b"))
+    again = saved(_differences(moved.filter("a != b"), sets), "again")
+    near = again.filter(F.size("shingles") <= F.col("size"))
+    gone = near.select("node").unionByName(moved.filter("a = b").select(F.col("a").alias("node")))
+    return apart.join(gone, "node", "left_anti").unionByName(near), again
+
+
+def _late_hubs(prefixes: DataFrame, apart: DataFrame) -> DataFrame:
+    """Pairs of a text without a hub and the hub of LEAST_FAMILY texts or more that has a third of its prefix."""
+    hubs = saved(apart.groupBy(F.col("hub").alias("node")).agg(F.count("*").alias("_texts")).filter(F.col("_texts") >= LEAST_FAMILY), "large")
+    held = prefixes.join(hubs, "node").groupBy("shingle").agg(F.max_by("node", F.struct("_texts", "node")).alias("hub"))
+    alone = prefixes.join(apart.select("node").unionByName(hubs.select("node")), "node", "left_anti")
+    length = F.col("common") + F.col("demand") - F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10))
+    return (
+        alone.join(held, "shingle").groupBy("node", "hub", length.alias("_length")).count().filter("count * 3 >= _length")
+        .groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
+    )
+
+
 def _family_links(apart: DataFrame, groups: DataFrame) -> DataFrame:
     """The similar pairs (a, b) of texts that have the same hub and belong to different groups.
 
@@ -198,7 +234,10 @@ def _family_links(apart: DataFrame, groups: DataFrame) -> DataFrame:
         .filter("_roots > 1").select("hub", "main")
     )
     kinds = "hub long, node long, shingles array<long>, excess long, root long, main long, sign array<long>"
-    signed = rows.join(main, "hub").select("hub", "node", "shingles", F.col("excess").cast("long"), "root", "main").mapInArrow(_sign_sets, kinds)
+    # one hub may have a large part of all texts, so they are spread over SALTS keys
+    main = main.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int"))
+    signed = salted.join(main, ["hub", "_salt"]).select("hub", "node", "shingles", F.col("excess").cast("long"), "root", "main").mapInArrow(_sign_sets, kinds)
     each = saved(signed.select("hub", "node", "excess", "root", "main", *_signature(), F.explode("shingles").alias("shingle")), "apart")
     # most differences are a text's own, and only the few that others share go on
     common = each.groupBy("hub", "shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low != _high")
@@ -307,7 +346,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signs = saved(sets.select("node", *_signature()), "signs")
     central = F.struct(-F.col("common") / (F.col("size") + _prefix_share("size")), -F.col("size"), "node")
     apart = saved(_differences(_hub_pairs(_with_root(prefixes, None), central, signs), sets), "differences")
-    linked = apart.filter(F.size("shingles") * WEIGHT <= F.col("size") + F.col("hub_size")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    linked = _similar_to_hub(apart)
     turn, joined, gain = 0, 0, 1
     while gain > joined * LEAST_GAIN:
         if turn:
@@ -318,8 +357,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         gain, joined, turn = merged - joined, merged, turn + 1
 
     # step 4: a hub that has little in common with a text is no help, so such a text is left to step 5
-    apart = apart.filter(F.size("shingles") <= F.col("size"))
-    linked = linked.unionByName(_family_links(apart, groups))
+    apart, again = _share_hubs(apart.filter(F.size("shingles") <= F.col("size")), groups, sets)
+    apart = saved(apart, "families")
+    late = saved(_differences(_late_hubs(prefixes, apart), sets).filter(F.size("shingles") <= F.col("size")), "late")
+    apart = apart.unionByName(late)
+    linked = linked.unionByName(_similar_to_hub(again.unionByName(late))).unionByName(_family_links(apart, groups))
 
     # step 5: everything else, except pairs within a group or of one hub
     open_rows = saved(
