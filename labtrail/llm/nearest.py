@@ -1,7 +1,8 @@
 """Exact top-k inner products by aggregating sorted lists without random access.
 
-A block of vectors is kept as one list per component, sorted by value.  A query
-reads its lists from the end that adds most to the score, all to the same depth.
+A block of vectors is kept as two lists per component, one from its greatest value
+down and one from its least value up.  Their entries name the vector that they belong to.  A
+query reads, entry by entry, the lists that begin with what adds most to its score.
 What was read bounds every vector's score from below and above.  When all but
 a few vectors have an upper bound under the k-th best lower bound, the query stops
 reading, and the scores of those few are completed.  The queries of a block read
@@ -25,34 +26,36 @@ MOST_TASKS = 10_000
 
 
 class SortedLists:
-    """Whole-number vectors of a block as one sorted list per component."""
+    """Whole-number vectors of a block as lists of values and the rows that hold them, in the order of reading."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors.astype(float)
-        self.lists = np.sort(self.vectors, axis=0)
+        rising = np.argsort(self.vectors, axis=0, kind="stable")
+        self.rows = np.hstack([rising[::-1], rising])
+        self.values = np.take_along_axis(np.hstack([self.vectors, self.vectors]), self.rows, axis=0)
+        self.deepest = 0
 
-    def bounds(self, depth: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest score of each vector for each query, from ``depth`` reads a list.
+    def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The least and the greatest score of each vector for each query, after each of DEPTHS.
 
-        Queries read a list from its top where their weight is positive, else
-        from its bottom.  An unread component lies between the last value read
-        and the far end of its list.
+        Queries read the falling list of a component where their weight is
+        positive, else the rising one.  An unread component lies between the
+        last value read and the end of its list.
         """
-        rising, falling = np.maximum(queries, 0).T, np.minimum(queries, 0).T
-        bottom, top = self.lists[0], self.lists[-1]
-        last_high, last_low = self.lists[-depth], self.lists[depth - 1]
-        high = np.maximum(self.vectors, last_high) @ rising + np.minimum(self.vectors, last_low) @ falling
-        low = np.where(self.vectors >= last_high, self.vectors, bottom) @ rising
-        low += np.where(self.vectors <= last_low, self.vectors, top) @ falling
-        return low, high
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(float).T
+        lists = np.arange(self.rows.shape[1])
+        least, seen, done = np.tile(self.values[-1], (len(self.ids), 1)), np.zeros(self.rows.shape, bool), 0
+        for depth in (max(1, int(len(self.ids) * d)) for d in DEPTHS):
+            least[self.rows[done:depth], lists] = self.values[done:depth]
+            seen[self.rows[done:depth], lists] = True
+            done, self.deepest = depth, max(depth, self.deepest)
+            yield least @ weights, np.where(seen, least, self.values[depth - 1]) @ weights
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """(query id, id, score) of the ``k`` best other ids per query, ties to the smaller id."""
         reading = np.arange(len(queries))
-        for depth in (max(1, int(len(self.ids) * d)) for d in DEPTHS):
-            if len(self.ids) <= max(k + 1, OPEN_ROWS) or not len(reading):
-                break
-            low, high = self.bounds(depth, queries[reading].astype(float))
+        for low, high in self.bounds(queries) if len(self.ids) > max(k + 1, OPEN_ROWS) else ():
+            low, high = low[:, reading], high[:, reading]
             own = self.ids[:, None] == query_ids[reading]
             low[own], high[own] = -np.inf, -np.inf
             able = high >= np.partition(low, -k, axis=0)[-k]
@@ -60,6 +63,9 @@ class SortedLists:
             for column in np.flatnonzero(ready):
                 yield from self.complete(query_ids[reading[column]], queries[reading[column]], np.flatnonzero(able[:, column]), k)
             reading = reading[~ready]
+            if not len(reading):
+                return
+        self.deepest = len(self.ids)
         for query in reading:  # read to the end
             yield from self.complete(query_ids[query], queries[query], np.arange(len(self.ids)), k)
 
@@ -78,7 +84,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     floor(scale * x), and scores are whole numbers.  A query never finds its own
     id; ties go to the smaller id.  Rows without an id, without a vector, or with
     a null or non-finite component take no part; a vector's missing components
-    count as 0.  Repeated rows are found once each.
+    count as 0.  Repeated vectors are found once each; a repeated query asks once,
+    and of queries with one id and different vectors the greatest vector counts.
 
     Vectors and queries are dealt into blocks of about BLOCK_ROWS; every pair of blocks is
     one group, searched by itself, and only its ``k`` best per query go on.
@@ -86,7 +93,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256
     good = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~F.exists(
         "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     cast = lambda rows: rows.filter(good).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    vectors, queries = cast(vectors), cast(queries)
+    vectors, queries = cast(vectors), cast(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     blocks = lambda rows: max(1, -(-rows.count() // BLOCK_ROWS))
     rows_in, queries_in = blocks(vectors), blocks(queries)
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))

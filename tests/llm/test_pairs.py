@@ -4,9 +4,11 @@ import math
 import random
 import re
 
+import numpy as np
+
 from labtrail.llm.decontamination import contaminated
 from labtrail.llm.jaccard import near_duplicates
-from labtrail.llm.nearest import nearest
+from labtrail.llm.nearest import SortedLists, nearest
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -100,3 +102,24 @@ def test_top_k_equals_brute_force(spark):
         scores = [(-sum(a * b for a, b in zip(single[query], v, strict=True)), i) for i, v in single.items() if i != query]
         assert found.pop(query) == [(i, -s) for s, i in sorted(scores)[:5]]
     assert not found
+
+
+def test_repeated_queries_ask_once(spark):
+    rows = [(i, [float(i % 7), float(-i)]) for i in range(90)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    asked = table.filter("vec_id = 4")
+    once = nearest(table, asked, 5).orderBy("rank").collect()
+    assert len({r.vec_id for r in once}) == 5
+    assert nearest(table, asked.union(asked).union(asked), 5).orderBy("rank").collect() == once
+
+
+def test_top_k_stops_before_the_lists_end():
+    draw = np.random.default_rng(5)
+    vectors = np.floor(draw.normal(0, 1, (3000, 6)) * [4000, 900, 40, 20, 10, 5]).astype(np.int64)
+    lists = SortedLists(np.arange(3000), vectors)
+    queries = vectors[np.argsort(-np.abs(vectors[:, 0]))[:5]]
+    found = list(lists.top(np.arange(-5, 0), queries, 3))
+    assert lists.deepest < 3000
+    for at, query in enumerate(queries):
+        scores = vectors @ query
+        assert [(i, s) for q, i, s in found if q == at - 5] == [(i, scores[i]) for i in np.lexsort((np.arange(3000), -scores))[:3]]
