@@ -35,6 +35,7 @@ from labtrail.llm.storage import saved
 from labtrail.llm.words import combine, mix, word_hashes
 
 WORDS = 5
+TEXTS = 256
 PERCENT = 75
 DEMANDS = (1, 2, 4, 8, 16)
 VERIFY_COST = 50
@@ -48,16 +49,20 @@ WEIGHT = (100 + PERCENT) // (100 - PERCENT)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's runs of WORDS words; a shorter text is one run."""
-    words, bounds, _ = word_hashes(texts)
-    runs = combine(words, tuple(range(WORDS)))
-    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if end - start >= WORDS:
-            yield np.unique(runs[start:end - WORDS + 1])
-        elif end > start:
-            yield mix(combine(words[start:end], tuple(range(end - start))) + np.uint64(end - start))
-        else:
-            yield np.zeros(0, np.uint64)
+    """The sorted distinct hashes of each text's runs of WORDS words; a shorter text is one run.
+
+    Words are hashed for TEXTS texts at a time, which bounds the memory.
+    """
+    for at in range(0, len(texts), TEXTS):
+        words, bounds, _ = word_hashes(texts.slice(at, TEXTS))
+        runs = combine(words, tuple(range(WORDS)))
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if end - start >= WORDS:
+                yield np.unique(runs[start:end - WORDS + 1])
+            elif end > start:
+                yield mix(combine(words[start:end], tuple(range(end - start))) + np.uint64(end - start))
+            else:
+                yield np.zeros(0, np.uint64)
 
 
 def _name(shingles: np.ndarray) -> int:

@@ -5,7 +5,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from labtrail.llm import jaccard
 from labtrail.llm.decontamination import contaminated
 from labtrail.llm.jaccard import near_duplicates
 from labtrail.llm.nearest import SortedLists, nearest
@@ -59,6 +61,15 @@ def test_near_duplicates_with_missing_and_shared_ids(spark):
         (k, 36 + k + more, i or -1) for k in range(8) for more, i in ((0, k), (1, None), (1, 100)))
 
 
+def test_words_of_few_texts_are_in_memory_at_once(monkeypatch):
+    texts = pa.array([" ".join(f"w{i * k % 97}" for k in range(i % 9)) for i in range(1000)] + [None])
+    sizes, hashes = [], jaccard.word_hashes
+    monkeypatch.setattr(jaccard, "word_hashes", lambda part: sizes.append(len(part)) or hashes(part))
+    sets = list(jaccard.shingle_sets(texts))
+    assert len(sets) == sum(sizes) == len(texts) and max(sizes) <= 256
+    assert all(np.array_equal(s, next(jaccard.shingle_sets(texts.slice(i, 1)))) for i, s in enumerate(sets))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
