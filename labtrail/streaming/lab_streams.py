@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from labtrail.operators import gold, lab
 from labtrail.operators.dedup import keep_first, keep_first_by, keep_latest
 from labtrail.operators.inventory import INVENTORY_COLUMNS, inventory_cells
-from labtrail.streaming.state import AppendLog, VersionedTable, new_keys_only, null_safe_anti_join
+from labtrail.streaming.state import BROADCAST_KEYS, AppendLog, VersionedTable, new_keys_only, null_safe_anti_join
 
 log = logging.getLogger("labtrail")
 
@@ -35,9 +35,6 @@ FACT_SCHEMA = (
     "turnaround_minutes double, turnaround_hours double, arrival_seq bigint"
 )
 FACT_COLUMNS = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
-# Batches with at most this many distinct result ids broadcast them to find
-# where earlier versions are stored; larger batches use a shuffle join.
-BROADCAST_KEYS = 5_000_000
 INVENTORY_SCHEMA = (
     "arrival_seq bigint, source_file string, "
     + ", ".join(f"{c} string" for c in INVENTORY_COLUMNS) + ", landed_run int"

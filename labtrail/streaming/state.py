@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from labtrail.sources.files import path_exists
 
 _VERSION = re.compile(r"batch=(\d+)$")
+#: The most keys that are sent to every task, through the driver.
+BROADCAST_KEYS = 200_000
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
@@ -69,7 +71,7 @@ class VersionedTable:
 
 
 def new_keys_only(batch: DataFrame, stored: DataFrame, key: str | list[str],
-                  broadcast_limit: int = 5_000_000) -> DataFrame:
+                  broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
     """Rows of ``batch`` whose ``key`` (one column or several) is not yet in ``stored``.
 
     When the batch has at most ``broadcast_limit`` distinct keys they are
