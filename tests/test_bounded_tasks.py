@@ -30,6 +30,15 @@ def files_by_folder(spark, folder):
     return {name: folders.count(name) for name in folders}
 
 
+def test_records_of_a_csv_file_are_not_shuffled_by_file(spark, tmp_folder, no_small_tables):
+    path = os.path.join(tmp_folder, "a.csv")
+    with open(path, "w") as out:
+        out.write("x,y\n1,2\n3,4\n")
+    group, = read_csv_groups(spark, [path])
+    assert "SortMergeJoin" not in plan(group)
+    assert sorted((r.line_no, r.x, r.y) for r in group.collect()) == [(2, "1", "2"), (3, "3", "4")]
+
+
 def test_many_keys_are_not_sent_through_the_driver(spark, no_small_tables):
     batch, stored = spark.range(BROADCAST_KEYS + 1), spark.range(5)
     assert "BroadcastHashJoin" not in plan(new_keys_only(batch, stored, "id"))
