@@ -48,6 +48,20 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
     raise LayerFormatError(f"incompatible column types {a.simpleString()} and {b.simpleString()}")
 
 
+def _agreeing(spark: SparkSession, files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+    """Runs of ``files`` whose schemas merge, each with the merged schema.
+
+    A run that doesn't merge is halved, so parts of a kind that lie together are looked at together.
+    """
+    try:
+        return [(spark.read.option("mergeSchema", "true").parquet(*files).schema, files)]
+    except Exception as exc:
+        if len(files) == 1 or ("CANNOT_MERGE" not in str(exc) and "Failed to merge" not in str(exc)):
+            raise
+    half = len(files) // 2
+    return _agreeing(spark, files[:half]) + _agreeing(spark, files[half:])
+
+
 def read_parquet_files(spark: SparkSession, files: list[str]) -> DataFrame:
     """Read Parquet parts, widening numeric columns whose types differ between parts.
 
@@ -55,15 +69,12 @@ def read_parquet_files(spark: SparkSession, files: list[str]) -> DataFrame:
     disagree are they grouped by schema, each group read with its own schema
     and cast to the widest type, then unioned by name.
     """
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(*files)
-    except Exception as exc:
-        if "CANNOT_MERGE" not in str(exc) and "Failed to merge" not in str(exc):
-            raise
+    agreeing = _agreeing(spark, files)
+    if len(agreeing) == 1:
+        return spark.read.schema(agreeing[0][0]).parquet(*files)
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
-    for f in files:
-        schema = spark.read.parquet(f).schema
-        groups.setdefault(schema.json(), (schema, []))[1].append(f)
+    for schema, paths in agreeing:
+        groups.setdefault(schema.json(), (schema, []))[1].extend(paths)
     wide: dict[str, T.DataType] = {}
     order: list[str] = []
     for schema, _ in groups.values():

@@ -44,3 +44,14 @@ def test_many_keys_are_not_sent_through_the_driver(spark, no_small_tables):
     assert "BroadcastHashJoin" not in plan(new_keys_only(batch, stored, "id"))
     assert new_keys_only(batch, stored, "id").count() == BROADCAST_KEYS - 4
     assert new_keys_only(spark.range(9), stored, "id").count() == 4
+
+
+def test_parts_of_two_types_are_looked_at_together(spark, tmp_folder, monkeypatch):
+    for name, kind in (("a", "bigint"), ("b", "double")):
+        spark.range(40).selectExpr(f"cast(id as {kind}) as x").repartition(8).write.parquet(f"{tmp_folder}/{name}")
+    files = [path for path, _ in list_files(spark, tmp_folder) if path.endswith(".parquet")]
+    reader, reads = type(spark.read), []
+    parquet = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths, **options: reads.append(paths) or parquet(self, *paths, **options))
+    rows = read_parquet_files(spark, files)
+    assert rows.dtypes == [("x", "double")] and rows.count() == 80 and len(reads) <= 5 < len(files)
