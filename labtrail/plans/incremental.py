@@ -28,8 +28,11 @@ UPSERT_COLUMNS = lab.TYPED_COLUMNS + ("landed_run",)
 
 
 def land_bronze(rows: DataFrame, listing: DataFrame, feed: str, bronze: str) -> list[int]:
-    """Write the raw lines partitioned by landing run; return the runs present."""
-    landed = with_landed_run(rows, listing, feed)
+    """Write the raw lines partitioned by landing run; return the runs present.
+
+    Lines are dealt out by run first, in tasks of bounded size: each task sorts its lines by run.
+    """
+    landed = with_landed_run(rows, listing, feed).hint("rebalance", F.col("landed_run"))
     write_parquet(landed, bronze, partition_by=["landed_run"])
     runs = rows.sparkSession.read.parquet(bronze).select("landed_run").distinct().collect()
     return sorted(r[0] for r in runs)
