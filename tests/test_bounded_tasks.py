@@ -39,6 +39,22 @@ def test_records_of_a_csv_file_are_not_shuffled_by_file(spark, tmp_folder, no_sm
     assert sorted((r.line_no, r.x, r.y) for r in group.collect()) == [(2, "1", "2"), (3, "3", "4")]
 
 
+def test_bronze_lines_are_dealt_out_before_they_are_written(spark, sf0001, tmp_folder, monkeypatch):
+    for table in ("lab_result_rows", "inventory_rows", "landing_files"):
+        read_table(spark, sf0001, table).repartition(4).write.parquet(f"{tmp_folder}/{table}.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # a task for each file
+    try:
+        rows, listing = (read_table(spark, tmp_folder, table) for table in ("lab_result_rows", "landing_files"))
+        incremental.land_bronze(rows, listing, "lab_results", f"{tmp_folder}/by_run")
+        monkeypatch.setattr(runs, "fresh_workspace", lambda *_: f"{tmp_folder}/by_file")
+        runs.land_files_replace(spark, tmp_folder)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    for folder in ("by_run", "by_file/bronze/lab_results"):
+        assert set(files_by_folder(spark, f"{tmp_folder}/{folder}").values()) == {1}
+        assert spark.read.parquet(f"{tmp_folder}/{folder}").count() == rows.count()
+
+
 def test_many_keys_are_not_sent_through_the_driver(spark, no_small_tables):
     batch, stored = spark.range(BROADCAST_KEYS + 1), spark.range(5)
     assert "BroadcastHashJoin" not in plan(new_keys_only(batch, stored, "id"))
