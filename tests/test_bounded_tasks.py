@@ -55,6 +55,16 @@ def test_bronze_lines_are_dealt_out_before_they_are_written(spark, sf0001, tmp_f
         assert spark.read.parquet(f"{tmp_folder}/{folder}").count() == rows.count()
 
 
+def test_versions_are_counted_by_digest(spark):
+    # made-up lines whose cells give the same text when put side by side
+    cells = [("1:", "-", None), ("1", ":-", None), ("1:", "-", None), (None, "1:-", ""), (None, "1:-", None)]
+    rows = spark.createDataFrame([(i, "R1", *c, None, None, None, None) for i, c in enumerate(cells)],
+                                 "arrival_seq long, " + ", ".join(f"{c} string" for c in lab.LAB_COLUMNS))
+    found = lab.duplicate_result_ids(rows)
+    assert [tuple(r) for r in found.collect()] == [("R1", 5, 4, 0, 4)]
+    assert "sha2(" in plan(found)
+
+
 def test_many_keys_are_not_sent_through_the_driver(spark, no_small_tables):
     batch, stored = spark.range(BROADCAST_KEYS + 1), spark.range(5)
     assert "BroadcastHashJoin" not in plan(new_keys_only(batch, stored, "id"))
