@@ -74,3 +74,10 @@ def test_offset_without_seconds(spark):
     found = spark.createDataFrame(rows, "t string").select(parse_timestamp("t").cast("string")).collect()
     assert [r[0] for r in found] == [
         "2024-01-01 08:00:00", "2024-01-01 07:00:00", "2024-01-01 10:30:00", "2024-01-01 08:00:05"]
+
+
+def test_each_cell_is_matched_once(spark):
+    rows = spark.createDataFrame([(" 2024-01-01T23:30-02:00\t", "\n1.5 ")], "t string, v string")
+    typed = rows.select(parse_timestamp("t").cast("string"), written_date("t", parse_timestamp("t")), parse_number("v"))
+    assert tuple(typed.first()) == ("2024-01-02 01:30:00", dt.date(2024, 1, 1), 1.5)
+    assert "regexp_extract" not in typed._jdf.queryExecution().toString()
