@@ -25,6 +25,8 @@ from labtrail.streaming.state import new_keys_only
 log = logging.getLogger("labtrail")
 
 UPSERT_COLUMNS = lab.TYPED_COLUMNS + ("landed_run",)
+#: Lines of a run are few, but costly to type, so that many tasks should share them.
+BRONZE_ROW_GROUP = 4 << 20
 
 
 def land_bronze(rows: DataFrame, listing: DataFrame, feed: str, bronze: str) -> list[int]:
@@ -33,7 +35,7 @@ def land_bronze(rows: DataFrame, listing: DataFrame, feed: str, bronze: str) ->
     Lines are dealt out by run first, in tasks of bounded size: each task sorts its lines by run.
     """
     landed = with_landed_run(rows, listing, feed).hint("rebalance", F.col("landed_run"))
-    write_parquet(landed, bronze, partition_by=["landed_run"])
+    write_parquet(landed, bronze, partition_by=["landed_run"], row_group_bytes=BRONZE_ROW_GROUP)
     runs = rows.sparkSession.read.parquet(bronze).select("landed_run").distinct().collect()
     return sorted(r[0] for r in runs)
 

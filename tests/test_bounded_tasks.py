@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from labtrail.operators import lab
 from labtrail.plans import incremental, runs
@@ -81,3 +82,10 @@ def test_parts_of_two_types_are_looked_at_together(spark, tmp_folder, monkeypatc
     monkeypatch.setattr(reader, "parquet", lambda self, *paths, **options: reads.append(paths) or parquet(self, *paths, **options))
     rows = read_parquet_files(spark, files)
     assert rows.dtypes == [("x", "double")] and rows.count() == 80 and len(reads) <= 5 < len(files)
+
+
+def test_many_tasks_can_read_the_lines_of_a_run(spark, sf0001, tmp_folder, monkeypatch):
+    monkeypatch.setattr(incremental, "BRONZE_ROW_GROUP", 1024)
+    incremental.land_bronze(read_table(spark, sf0001, "lab_result_rows"), read_table(spark, sf0001, "landing_files"), "lab_results", tmp_folder)
+    files = [path.removeprefix("file:") for path, _ in list_files(spark, tmp_folder) if path.endswith(".parquet")]
+    assert max(ParquetFile(path).num_row_groups for path in files) > 1
