@@ -20,7 +20,7 @@ from labtrail.operators.keys import append_members, dimension_keys
 from labtrail.sources.files import path_exists
 from labtrail.sources.landing import with_landed_run
 from labtrail.sources.tables import write_parquet
-from labtrail.streaming.state import new_keys_only
+from labtrail.streaming.state import BROADCAST_KEYS, new_keys_only
 
 log = logging.getLogger("labtrail")
 
@@ -146,13 +146,19 @@ class SummaryMerge:
         return None if self.latest is None else self.spark.read.parquet(self.version(self.latest))
 
     def refresh(self, run: int, inserted: DataFrame, merger: SilverMerge) -> None:
-        touched = inserted.where(F.col(self.key).isNotNull()).select(self.key).distinct()
+        touched = inserted.where(F.col(self.key).isNotNull()).select(self.key).distinct().persist()
+        few = touched.count() <= BROADCAST_KEYS
+        keys = F.broadcast(touched) if few else touched
         silver = merger.table(through_run=run)
-        recomputed = self.build(silver.join(touched, self.key, "left_semi"))
+        # With many keys, Silver is summed up before it meets them: its rows aren't shuffled then,
+        # and a key with very many rows doesn't end up in one task.
+        recomputed = self.build(silver.join(keys, self.key, "left_semi") if few else silver)
+        recomputed = recomputed.join(keys, self.key, "left_semi")
         stored = self.stored()
         merged = recomputed if stored is None else stored.join(
-            touched, self.key, "left_anti").unionByName(recomputed)
+            keys, self.key, "left_anti").unionByName(recomputed)
         write_parquet(merged, self.version(run))
+        touched.unpersist()
         self.latest = run
 
     def table(self) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyarrow.parquet import ParquetFile
+from pyspark.sql import functions as F
 
 from labtrail.operators import lab
 from labtrail.plans import incremental, runs
@@ -89,3 +90,20 @@ def test_many_tasks_can_read_the_lines_of_a_run(spark, sf0001, tmp_folder, monke
     incremental.land_bronze(read_table(spark, sf0001, "lab_result_rows"), read_table(spark, sf0001, "landing_files"), "lab_results", tmp_folder)
     files = [path.removeprefix("file:") for path, _ in list_files(spark, tmp_folder) if path.endswith(".parquet")]
     assert max(ParquetFile(path).num_row_groups for path in files) > 1
+
+
+@pytest.mark.parametrize("limit", [0, 9])
+def test_a_summary_meets_many_touched_keys_only_when_summed_up(spark, tmp_folder, no_small_tables, monkeypatch, limit):
+    monkeypatch.setattr(incremental, "BROADCAST_KEYS", limit)
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 5)], "k string, v int").write.parquet(f"{tmp_folder}/silver")
+    silver, read = spark.read.parquet(f"{tmp_folder}/silver"), []
+
+    class Stored:
+        def table(self, through_run):
+            return silver.where(F.col("v") <= through_run)
+
+    summary = incremental.SummaryMerge(spark, f"{tmp_folder}/sums", "k", lambda rows: read.append(plan(rows)) or rows.groupBy("k").agg(F.sum("v").alias("v")))
+    for run in (1, 2, 5):
+        summary.refresh(run, silver.where(F.col("v") == run), Stored())
+    assert sorted(map(tuple, summary.table().collect())) == [("a", 3), ("b", 5)]
+    assert [("BroadcastHashJoin" in p, "SortMergeJoin" in p) for p in read] == [(limit > 0, False)] * 3
