@@ -7,12 +7,13 @@ checkpoint at every run, which is how a scheduled deployment runs it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from labtrail.plans.incremental import land_bronze
 from labtrail.session import fresh_workspace
-from labtrail.sources.files import path_exists
-from labtrail.sources.landing import with_landed_run
+from labtrail.sources.files import _fs_path, list_files, path_exists
 from labtrail.sources.tables import read_table
 from labtrail.streaming import lab_streams
 
@@ -32,19 +33,23 @@ def stream_runs(spark: SparkSession, root: str, feed: str, table: str, ws: str,
                 schema: str, handlers: list, stop_after: int | None = None) -> list[int]:
     """Land each run into Bronze and trigger the stream after it.
 
+    The lines are read once and set down by run outside Bronze; each run's
+    folder then moves there in turn.
+
     ``stop_after`` ends the job after that run (a stop that a later call,
     with the same workspace, resumes from the checkpoint).
     """
-    listing = read_table(spark, root, "landing_files")
-    landed = with_landed_run(read_table(spark, root, table), listing, feed)
-    runs = sorted(r[0] for r in landed.select("landed_run").distinct().collect())
-    bronze, done = f"{ws}/bronze/{feed}", []
-    columns = [c.split()[0] for c in schema.split(", ")]
-    for run in runs:
+    bronze, arriving, done = f"{ws}/bronze/{feed}", f"{ws}/arriving/{feed}", []
+    if not path_exists(spark, f"{arriving}/_SUCCESS"):
+        land_bronze(read_table(spark, root, table), read_table(spark, root, "landing_files"), feed, arriving)
+    fs, folder = _fs_path(spark, bronze)
+    fs.mkdirs(folder)
+    paths = [path for at in (bronze, arriving) for path, _ in list_files(spark, at)]
+    for run in sorted({int(found[1]) for path in paths if (found := re.search(r"/landed_run=(\d+)/", path))}):
         target = f"{bronze}/landed_run={run}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            (landed.where(F.col("landed_run") == run).select(*columns[:-1])
-             .write.mode("overwrite").parquet(target))
+        if not path_exists(spark, target) and not fs.rename(
+                _fs_path(spark, f"{arriving}/landed_run={run}")[1], _fs_path(spark, target)[1]):
+            raise RuntimeError(f"could not move the lines of run {run} into {bronze}")
         for name, handler in handlers:
             lab_streams.run_available(spark, bronze, schema, f"{ws}/_checkpoints/{name}", handler)
         done.append(run)

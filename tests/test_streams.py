@@ -4,6 +4,7 @@ import os
 
 from labtrail.plans import runs, streams
 from labtrail.session import fresh_workspace
+from labtrail.sources.files import list_files
 
 
 def rows(df):
@@ -14,6 +15,8 @@ def test_silver_stream_restart(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     ws = fresh_workspace(spark, "test_stream")
     partial = streams.stream_silver_lab_results(spark, root, ws=ws, stop_after=4)
+    waiting = {path.split("/landed_run=")[1].split("/")[0] for path, _ in list_files(spark, f"{ws}/arriving") if "/landed_run=" in path}
+    assert waiting and min(map(int, waiting)) > 4  # all runs were set down at once
     resumed = streams.stream_silver_lab_results(spark, root, ws=ws)
     assert partial.count() < resumed.count()
     assert rows(resumed) == rows(runs.silver_lab_upsert(spark, root))
