@@ -161,26 +161,16 @@ class LatestResultStream:
     """The turnaround fact upserted with every arriving copy of a result.
 
     A stored row is replaced only by a copy completed later, or equally late
-    but arriving later.  The fact is stored by result date, and a batch
-    rewrites only the dates it touches: the dates of its own rows and those
-    where earlier versions of its ids are stored (found by broadcasting the
-    batch's ids within a checked size).  A small manifest names, per date,
-    the batch whose folder holds that date's current rows.
+    but arriving later.  A batch is compared with the stored versions of its
+    ids, and only the copies that win are written.  A row that was replaced
+    stays in its older folder, where readers pass over it, so that a batch
+    never rewrites what earlier ones have stored.
     """
 
+    VERSION = ("lab_result_id", "completed_time", "arrival_seq")
+
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.data = f"{root}/fact/data"
-        self.manifest = VersionedTable(spark, f"{root}/fact/manifest", "result_date date, batch bigint")
-
-    def current(self, batch_id: int) -> DataFrame:
-        """The fact as left by the batches before ``batch_id``."""
-        manifest = self.manifest.before(batch_id)
-        if manifest.isEmpty():
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        stored = self.spark.read.schema(FACT_SCHEMA + ", batch bigint").parquet(self.data)
-        live = stored.join(F.broadcast(manifest), ["result_date", "batch"], "left_semi")
-        return live.select(*FACT_COLUMNS)
+        self.fact = AppendLog(spark, f"{root}/fact", FACT_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         typed = lab.type_lab_rows(batch)
@@ -190,27 +180,19 @@ class LatestResultStream:
                     .withColumn("turnaround_hours", F.col("turnaround_minutes") / F.lit(60.0))
                     .select(*FACT_COLUMNS))
         incoming = keep_latest(measured, ["lab_result_id"]).persist()
-        current = self.current(batch_id)
         ids = incoming.select("lab_result_id")
-        earlier = current.select("lab_result_id", "result_date")
         if ids.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
-            earlier = earlier.join(F.broadcast(ids), "lab_result_id", "left_semi")
-        else:
-            earlier = earlier.join(ids, "lab_result_id", "left_semi")
-        touched = (incoming.select("result_date").unionByName(earlier.select("result_date"))
-                   .distinct().persist())
-        old_rows = current.join(F.broadcast(touched), "result_date", "left_semi")
-        merged = keep_latest(old_rows.unionByName(incoming), ["lab_result_id"])
-        merged.write.mode("overwrite").partitionBy("result_date").parquet(
-            f"{self.data}/batch={batch_id}")
-        manifest = (self.manifest.before(batch_id).join(F.broadcast(touched), "result_date", "left_anti")
-                    .unionByName(touched.select("result_date", F.lit(batch_id).cast("bigint").alias("batch"))))
-        self.manifest.write(batch_id, manifest)
-        touched.unpersist()
+            ids = F.broadcast(ids)
+        versions = self.fact.before(batch_id).select(*self.VERSION).join(ids, "lab_result_id", "left_semi")
+        stored = versions.groupBy("lab_result_id").agg(
+            F.max(F.struct("completed_time", "arrival_seq")).alias("stored"))
+        wins = F.col("stored").isNull() | (F.struct("completed_time", "arrival_seq") > F.col("stored"))
+        self.fact.write(batch_id, incoming.join(stored, "lab_result_id", "left").where(wins).select(*FACT_COLUMNS))
         incoming.unpersist()
 
     def table(self) -> DataFrame:
-        return self.current(1 << 62)
+        """The current row of each result."""
+        return keep_latest(self.fact.table(), ["lab_result_id"])
 
 
 class InventoryStream:
