@@ -6,7 +6,7 @@ import pytest
 from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
-from labtrail.operators import lab
+from labtrail.operators import gold, lab, warehouse
 from labtrail.plans import incremental, runs
 from labtrail.sources.csv import read_csv_groups
 from labtrail.sources.files import list_files
@@ -107,3 +107,23 @@ def test_a_summary_meets_many_touched_keys_only_when_summed_up(spark, tmp_folder
         summary.refresh(run, silver.where(F.col("v") == run), Stored())
     assert sorted(map(tuple, summary.table().collect())) == [("a", 3), ("b", 5)]
     assert [("BroadcastHashJoin" in p, "SortMergeJoin" in p) for p in read] == [(limit > 0, False)] * 3
+
+
+def test_dense_fact_keys_are_moved_up(spark, monkeypatch, tmp_folder):
+    stored = warehouse.Warehouse(spark, f"wh_{os.path.basename(tmp_folder).replace('-', '_')}", tmp_folder)
+    fact = spark.createDataFrame([(k, f"R{k}", "P", None, "CBC", None, None, None, 5) for k in (1, 2, 3)],
+                                 "fact_key long, lab_result_id string, patient_id string, admission_id string, test_type string, "
+                                 "collected_time timestamp, completed_time timestamp, result_date date, turnaround_minutes int")
+    numbered, dense_keys = [], warehouse.dense_keys
+    monkeypatch.setattr(warehouse, "dense_keys", lambda *args, **options: numbered.append(1) or dense_keys(*args, **options))
+    stored.append_fact(fact)
+    stored.append_fact(fact)
+    assert not numbered
+    stored.append_fact(fact.where("fact_key > 1"))
+    assert sorted(r.fact_key for r in spark.table(stored.table_name("fact_lab_turnaround")).collect()) == list(range(1, 9))
+
+
+def test_unique_results_are_not_shuffled_into_the_fact(spark):
+    rows = lab.type_lab_rows(spark.createDataFrame([], "arrival_seq long, " + ", ".join(f"{c} string" for c in lab.LAB_COLUMNS)))
+    assert "Window" in plan(gold.fact_lab_turnaround(rows))
+    assert "Window" not in plan(gold.fact_lab_turnaround(rows, unique_ids=True))
