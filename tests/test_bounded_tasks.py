@@ -7,10 +7,11 @@ from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
 from labtrail.operators import gold, lab, warehouse
-from labtrail.plans import incremental, runs
+from labtrail.plans import incremental, monthly, runs
 from labtrail.sources.csv import read_csv_groups
 from labtrail.sources.files import list_files
 from labtrail.sources.layer import read_parquet_files
+from labtrail.sources.store import TableStore
 from labtrail.sources.tables import read_table
 from labtrail.streaming.state import BROADCAST_KEYS, new_keys_only
 
@@ -127,3 +128,11 @@ def test_unique_results_are_not_shuffled_into_the_fact(spark):
     rows = lab.type_lab_rows(spark.createDataFrame([], "arrival_seq long, " + ", ".join(f"{c} string" for c in lab.LAB_COLUMNS)))
     assert "Window" in plan(gold.fact_lab_turnaround(rows))
     assert "Window" not in plan(gold.fact_lab_turnaround(rows, unique_ids=True))
+
+
+def test_first_results_are_written_once(spark, sf0001, tmp_folder, monkeypatch):
+    store, written = TableStore(spark, tmp_folder), []
+    write = store.write
+    monkeypatch.setattr(store, "write", lambda name, rows: written.append(name) or write(name, rows))
+    monthly.add_results(store, "all", lab.type_lab_rows(read_table(spark, sf0001, "lab_result_rows")))
+    assert written.count("silver") == 1 and "arrived" not in written
