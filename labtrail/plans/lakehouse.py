@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ GOLD_BUILDERS = {
     "dim_date": gold.dim_date,
     "dim_patient": gold.dim_patient,
     "dim_test_type": gold.dim_test_type,
-    "fact_lab_turnaround": gold.fact_lab_turnaround,
+    "fact_lab_turnaround": partial(gold.fact_lab_turnaround, unique_ids=True),
     "daily_summary": gold.daily_summary,
     "patient_summary": gold.patient_summary,
     "test_type_summary": gold.test_type_summary,

@@ -136,3 +136,11 @@ def test_first_results_are_written_once(spark, sf0001, tmp_folder, monkeypatch):
     monkeypatch.setattr(store, "write", lambda name, rows: written.append(name) or write(name, rows))
     monthly.add_results(store, "all", lab.type_lab_rows(read_table(spark, sf0001, "lab_result_rows")))
     assert written.count("silver") == 1 and "arrived" not in written
+
+
+def test_silver_is_not_sorted_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(i, r, "P", None, "CBC", None, None, None, None) for i, r in enumerate(["R1", "R2", "R1"])],
+                                 "arrival_seq long, " + ", ".join(f"{c} string" for c in lab.LAB_COLUMNS))
+    silver = lab.silver_lab_results(rows)
+    assert sorted(r.arrival_seq for r in silver.collect()) == [0, 1]
+    assert "WindowGroupLimit" not in plan(silver)
