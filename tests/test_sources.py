@@ -136,3 +136,18 @@ def test_csv_round_trip(spark, tmp_folder):
     write_csv(rows, os.path.join(tmp_folder, "out"))
     back = read_csv_text(spark, os.path.join(tmp_folder, "out"), rows.columns)
     assert sorted(map(tuple, back.collect())) == [("1", "a\nb", "2024-01-01 08:00:00.123456"), ("2", ' "x", ', None)]
+
+
+def test_folder_is_read_as_one_path(spark, tmp_folder, monkeypatch):
+    # made-up files of two headers, with names that a URI or SQL would write differently
+    names = ["it's 1+1.csv", "50% é.csv", "sub/back\\slash.csv", "sub/plain.csv"]
+    os.makedirs(os.path.join(tmp_folder, "sub"))
+    for i, name in enumerate(names):
+        with open(os.path.join(tmp_folder, name), "w") as out:
+            out.write(f"a,b\n{i},x\n" if i % 2 else f"b,a\nx,{i}\n")
+    reader, paths = type(spark.read), []
+    read_csv = reader.csv
+    monkeypatch.setattr(reader, "csv", lambda self, path, **options: paths.append(path) or read_csv(self, path, **options))
+    rows, _ = read_csv_folder(spark, tmp_folder, columns=["a", "b"])
+    assert sorted(map(tuple, rows.collect())) == sorted((name, 2, str(i), "x") for i, name in enumerate(names))
+    assert paths == [[tmp_folder]] * 2
