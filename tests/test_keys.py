@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from labtrail.operators.keys import append_members, dense_keys, dimension_keys, natural_order
 
 
@@ -35,3 +37,9 @@ def test_new_members_are_keyed_in_text_order(spark):
     old = spark.createDataFrame([("1", 1)], "v string, k long")
     new = spark.createDataFrame([("9",), ("10",), ("1",)], "v string")
     assert {r.v: r.k for r in append_members(old, new, "v", "k").collect()} == {"10": 2, "9": 3}
+
+
+def test_few_values_stay_in_few_partitions(spark):
+    keyed = dense_keys(spark.range(50), "key", [F.col("id").desc()])
+    assert keyed.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, keyed.collect())) == [(i, 50 - i) for i in range(50)]
