@@ -19,7 +19,7 @@ from labtrail.operators.dedup import keep_first_by
 from labtrail.operators.keys import append_members, dimension_keys
 from labtrail.sources.files import path_exists
 from labtrail.sources.landing import with_landed_run
-from labtrail.sources.tables import write_parquet
+from labtrail.sources.tables import replace_table, write_parquet
 from labtrail.streaming.state import BROADCAST_KEYS, new_keys_only
 
 log = logging.getLogger("labtrail")
@@ -78,12 +78,12 @@ class SilverMerge:
         batch = self.spark.read.parquet(self.bronze).where(F.col("landed_run") == run)
         typed = lab.type_lab_rows(batch, carry=("landed_run",))
         first = keep_first_by(typed.where(lab.has_keys(typed)), ["lab_result_id"],
-                              [F.col("arrival_seq").asc()])
-        first = first.persist()
+                              [F.col("arrival_seq").asc()], few_repeats=True)
+        # written, not cached: a cached table keeps hundreds of small partitions, each a file in Silver
+        first = replace_table(self.spark, first, f"{self.silver}_arrived")
         existing = self.table(through_run=run - 1)
         new_rows = new_keys_only(first, existing, "lab_result_id").select(*lab.TYPED_COLUMNS)
         rows = write_parquet(new_rows, f"{self.silver}/landed_run={run}")
-        first.unpersist()
         self.spark.createDataFrame([(run, rows)], "run int, inserted bigint").write.mode(
             "overwrite").parquet(f"{self.done_log}/run={run}")
         log.info("run %d: %d rows inserted into Silver", run, rows)
@@ -146,8 +146,9 @@ class SummaryMerge:
         return None if self.latest is None else self.spark.read.parquet(self.version(self.latest))
 
     def refresh(self, run: int, inserted: DataFrame, merger: SilverMerge) -> None:
-        touched = inserted.where(F.col(self.key).isNotNull()).select(self.key).distinct().persist()
-        few = touched.count() <= BROADCAST_KEYS
+        touched_path = f"{self.path}_touched"
+        few = write_parquet(inserted.where(F.col(self.key).isNotNull()).select(self.key).distinct(), touched_path) <= BROADCAST_KEYS
+        touched = self.spark.read.parquet(touched_path)
         keys = F.broadcast(touched) if few else touched
         silver = merger.table(through_run=run)
         # With many keys, Silver is summed up before it meets them: its rows aren't shuffled then,
@@ -158,7 +159,6 @@ class SummaryMerge:
         merged = recomputed if stored is None else stored.join(
             keys, self.key, "left_anti").unionByName(recomputed)
         write_parquet(merged, self.version(run))
-        touched.unpersist()
         self.latest = run
 
     def table(self) -> DataFrame:

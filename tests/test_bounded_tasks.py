@@ -144,3 +144,10 @@ def test_silver_is_not_sorted_before_the_shuffle(spark):
     silver = lab.silver_lab_results(rows)
     assert sorted(r.arrival_seq for r in silver.collect()) == [0, 1]
     assert "WindowGroupLimit" not in plan(silver)
+
+
+def test_new_results_of_a_run_are_written_to_few_files(spark, sf0001, tmp_folder):
+    rows, listing = (read_table(spark, sf0001, table) for table in ("lab_result_rows", "landing_files"))
+    first, *_ = incremental.land_bronze(rows, listing, "lab_results", f"{tmp_folder}/bronze")
+    assert incremental.SilverMerge(spark, f"{tmp_folder}/bronze", f"{tmp_folder}/silver").merge(first).count() > 0
+    assert list(files_by_folder(spark, f"{tmp_folder}/silver").values()) == [1]
